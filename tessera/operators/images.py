@@ -296,11 +296,96 @@ def custom_transform(images: DataFrame, fn: Callable, keep: Sequence[str] = ("im
     Runs in Arrow batches on the executors. ``fn`` must be picklable; it sees
     one image at a time and its failure fails the job.
     """
+    import sys
+
+    from pyspark import cloudpickle
+
     from tessera.operators import _arrow_images
 
+    # executors may not have this package installed: ship its helpers by value
+    cloudpickle.register_pickle_by_value(_arrow_images)
+    module = getattr(fn, "__module__", "") or ""
+    if module.split(".")[0] == __name__.split(".")[0] and module in sys.modules:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
     schema = images.select(*keep).schema
     out_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     out_schema = f"{out_fields}, height int, width int, pixels array<double>"
     cols = list(keep) + ["height", "width", "pixels"]
     mapper = _arrow_images.image_mapper(fn, list(keep))
     return images.select(*cols).mapInArrow(mapper, out_schema)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over ``image_records``; tests compare the jobs above with
+# them. Lists are 1-based in DuckDB; draws use the same md5 key as Spark.
+
+_VALID_ROWS = (
+    "pixels_chw IS NOT NULL AND len(pixels_chw) = 3 * height * width "
+    "AND NOT list_bool_or(list_transform(pixels_chw, lambda v: v IS NULL))"
+)
+
+
+def _draw_sql(stage: str, seed: int = DEFAULT_SEED, epoch: int = 0) -> str:
+    return f"('0x' || substr(md5('{seed}:{stage}:{epoch}:' || image_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0"
+
+
+_HWC_SQL = f"""
+valid AS (
+  SELECT image_id, label, height, width,
+         list_transform(range(3 * height * width), lambda i:
+             ((pixels_chw[(i % 3) * height * width + i // 3 + 1] % 256) + 256) % 256) AS px
+  FROM image_records WHERE {_VALID_ROWS})
+"""
+
+CHW_TO_HWC_SQL = """
+SELECT image_id, label, height, width,
+       list_transform(range(3 * height * width), lambda i: pixels_chw[(i % 3) * height * width + i // 3 + 1]) AS pixels
+FROM image_records WHERE pixels_chw IS NOT NULL AND len(pixels_chw) = 3 * height * width"""
+
+WRAP_UINT8_SQL = """
+SELECT image_id, list_transform(pixels_chw, lambda v: ((v % 256) + 256) % 256) AS pixels_chw FROM image_records"""
+
+RANDOM_FLIP_SQL = f"""WITH {_HWC_SQL}
+SELECT image_id, label, height, width,
+       CASE WHEN {_draw_sql('flip_h')} < 0.5
+            THEN list_transform(range(len(px)), lambda i:
+                 px[((i // 3) // width * width + width - 1 - (i // 3) % width) * 3 + i % 3 + 1])
+            ELSE px END AS pixels,
+       {_draw_sql('flip_h')} < 0.5 AS flipped_h, false AS flipped_v
+FROM valid"""
+
+COLOR_SHIFT_SQL = f"""WITH {_HWC_SQL}
+SELECT image_id, label, height, width,
+       CASE WHEN {_draw_sql('color_shift')} < 0.5
+            THEN list_transform(range(len(px)), lambda i: px[
+                 ((CASE WHEN i % 3 = 0 THEN ((((i // 3) // width - 2) % height) + height) % height
+                        WHEN i % 3 = 2 THEN ((((i // 3) // width - 3) % height) + height) % height
+                        ELSE (i // 3) // width END) * width
+                  + (CASE WHEN i % 3 = 1 THEN ((((i // 3) % width + 1) % width) + width) % width
+                          ELSE (i // 3) % width END)) * 3 + i % 3 + 1])
+            ELSE px END AS pixels,
+       {_draw_sql('color_shift')} < 0.5 AS shifted
+FROM valid"""
+
+_NORMALIZED = (
+    "list_transform(range(len(px)), lambda i: (px[i + 1] / 255 - "
+    "CASE i % 3 WHEN 0 THEN 0.4914 WHEN 1 THEN 0.4822 ELSE 0.4465 END::DOUBLE) / "
+    "CASE i % 3 WHEN 0 THEN 0.2470 WHEN 1 THEN 0.2435 ELSE 0.2616 END::DOUBLE)"
+)
+
+NORMALIZE_SQL = f"""WITH {_HWC_SQL}
+SELECT image_id, label, height, width, {_NORMALIZED} AS pixels FROM valid"""
+
+DEFAULT_AUGMENT_SQL = f"""WITH {_HWC_SQL},
+flipped AS (
+  SELECT image_id, label, height, width, {_draw_sql('flip_h')} < 0.35 AS flipped,
+         CASE WHEN {_draw_sql('flip_h')} < 0.35
+              THEN list_transform(range(len(px)), lambda i:
+                   px[((i // 3) // width * width + width - 1 - (i // 3) % width) * 3 + i % 3 + 1])
+              ELSE px END AS px
+  FROM valid)
+SELECT image_id, label, height, width, {_NORMALIZED} AS pixels, flipped FROM flipped"""
+
+CUSTOM_TRANSFORM_SQL = f"""WITH {_HWC_SQL}
+SELECT image_id, label, height, width, list_transform(px, lambda v: 255.0 - v) AS pixels FROM valid"""

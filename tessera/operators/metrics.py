@@ -103,11 +103,14 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -
     The grid has k*k rows for a group of k classes; k is bounded by the class
     count, never by the row count.
     """
-    cells = confusion_cells(predictions, keys)
-    classes = class_counts(cells, keys).select(*keys, "class")
-    grid = classes.withColumnRenamed("class", "label").join(classes.withColumnRenamed("class", "prediction"), list(keys))
+    group = list(keys) or ["_group"]
+    if not keys:
+        predictions = predictions.withColumn("_group", F.lit(0))
+    cells = confusion_cells(predictions, group)
+    classes = class_counts(cells, group).select(*group, "class")
+    grid = classes.withColumnRenamed("class", "label").join(classes.withColumnRenamed("class", "prediction"), group)
     return (
-        grid.join(cells, [*keys, "label", "prediction"], "left")
+        grid.join(cells, [*group, "label", "prediction"], "left")
         .select(*keys, "label", "prediction", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"))
     )
 
