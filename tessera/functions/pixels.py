@@ -6,6 +6,10 @@ blue); inside the jobs they are interleaved (HWC: a pixel's three channels
 together). For HWC index ``i``: ``c = i % 3``, ``x = (i div 3) % W`` and
 ``y = (i div 3) div W``.
 
+Index maps read with ``get``, which gives NULL out of bounds: Catalyst may
+evaluate a projection before the filter that excludes malformed rows, and
+such rows must not fail the job.
+
 Every transform here reads its input array by index inside a lambda. If the
 input is itself a computed expression, Catalyst would inline it into the
 lambda and recompute it for every element, so each transform first binds its
@@ -41,13 +45,13 @@ def hwc_source_of_chw(i: Column, height: Column, width: Column) -> Column:
 
 def chw_to_hwc(chw: Column, height: Column, width: Column) -> Column:
     """Reorder planar pixels to interleaved order; values are not changed."""
-    return bind(chw, lambda a: F.transform(a, lambda _, i: a[hwc_source_of_chw(i, height, width)]))
+    return bind(chw, lambda a: F.transform(a, lambda _, i: F.get(a, hwc_source_of_chw(i, height, width))))
 
 
 def hwc_to_chw(hwc: Column, height: Column, width: Column) -> Column:
     """Reorder interleaved pixels back to planar order."""
     hw = height * width
-    return bind(hwc, lambda a: F.transform(a, lambda _, j: a[(j % hw) * 3 + idiv(j, hw)]))
+    return bind(hwc, lambda a: F.transform(a, lambda _, j: F.get(a, (j % hw) * 3 + idiv(j, hw))))
 
 
 def wrap_uint8(values: Column) -> Column:
@@ -68,7 +72,7 @@ def flip(hwc: Column, height: Column, width: Column, horizontal: Column, vertica
             sy = F.when(vertical, height - 1 - y).otherwise(y)
             return (sy * width + sx) * 3 + c
 
-        return F.transform(a, lambda _, i: a[source(i)])
+        return F.transform(a, lambda _, i: F.get(a, source(i)))
 
     return F.when(horizontal | vertical, bind(hwc, remap)).otherwise(hwc)
 
@@ -87,7 +91,7 @@ def roll_channels(hwc: Column, height: Column, width: Column, shift: Sequence[in
             sx = F.when(c == 1, F.pmod(x - g, width)).otherwise(x)
             return (sy * width + sx) * 3 + c
 
-        return F.transform(a, lambda _, i: a[source(i)])
+        return F.transform(a, lambda _, i: F.get(a, source(i)))
 
     return bind(hwc, remap)
 
@@ -126,7 +130,7 @@ def _resample_value(a: Column, n: Column, m: Column, o: Column, tap_index: Calla
             F.lit(0).cast("bigint"),
             lambda acc, j: acc
             + F.floor(0.5 + F.lit(float(RESAMPLE_ONE)) * weight(j) / weights_sum).cast("bigint")
-            * a[tap_index(j)].cast("bigint"),
+            * F.get(a, tap_index(j)).cast("bigint"),
         )
         return F.least(F.lit(255), F.floor((acc + RESAMPLE_HALF) / F.lit(float(RESAMPLE_ONE))).cast("int"))
 

@@ -26,7 +26,11 @@ _DECODED_SCHEMA = (
 
 
 def read_shard_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A binary file listing of every shard-named file under ``root`` (recursively)."""
+    """A binary file listing of every shard-named file under ``root`` (recursively).
+
+    Spark's file scan does not list zero-length files, so an empty upload is
+    absent here rather than refused; a listing kept as a table keeps it.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
