@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.pixels import bind
+
 MESSAGE_TYPE = "map<string,map<string,double>>"
 #: JSON numbers only: NaN and Infinity literals make a line invalid.
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
@@ -28,32 +30,44 @@ def parse_message(value: Column) -> Column:
     return F.from_json(value, MESSAGE_TYPE, JSON_OPTIONS)
 
 
-def _first_positions(keys: Column) -> Column:
-    """1-based positions of the first occurrence of each distinct key."""
-    return F.filter(F.sequence(F.lit(1), F.size(keys)), lambda i: F.array_position(keys, F.element_at(keys, i)) == i)
-
-
 def _dedupe(keys: Column, values: Column) -> Column:
-    """struct(keys, values) with each key once, at its first position, holding its last value."""
-    def pick(backwards: Column) -> Column:
-        firsts = _first_positions(keys)
-        last_value = lambda i: F.element_at(
-            values, F.size(keys) + 1 - F.array_position(backwards, F.element_at(keys, i)).cast("int"))
+    """struct(keys, values) with each key once, at its first position, holding its last value.
+
+    Entries are sorted by (key, position); in each run of equal keys the first
+    entry gives the position and the last the value. Sorting keeps this
+    O(n log n) on a 3073-field record.
+    """
+    entries = F.array_sort(F.transform(keys, lambda k, i: F.struct(k.alias("k"), (i + 1).alias("p"))))
+
+    def runs(e: Column) -> Column:
+        m = F.size(e)
+        firsts = F.filter(e, lambda x, j: (j == 0) | (F.get(e, j - 1)["k"] != x["k"]))
+        lasts = F.filter(e, lambda x, j: (j == m - 1) | (F.get(e, j + 1)["k"] != x["k"]))
+        merged = F.zip_with(firsts, lasts, lambda f, l: F.struct(
+            f["p"].alias("first"), f["k"].alias("k"), l["p"].alias("last")))
+        ordered = F.array_sort(merged)
         return F.struct(
-            F.transform(firsts, lambda i: F.element_at(keys, i)).alias("keys"),
-            F.transform(firsts, last_value).alias("values"),
+            F.transform(ordered, lambda x: x["k"]).alias("keys"),
+            F.transform(ordered, lambda x: F.element_at(values, x["last"])).alias("values"),
         )
 
-    return F.transform(F.array(F.reverse(keys)), pick).getItem(0)
+    return bind(entries, runs)
 
 
 def dedupe_map(m: Column) -> Column:
-    """The map with repeated keys resolved (first position, last value); unchanged when no key repeats."""
-    keys = F.map_keys(m)
-    fixed = _dedupe(keys, F.map_values(m))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(
-        F.map_from_arrays(fixed["keys"], fixed["values"])
-    )
+    """The map with repeated keys resolved (first position, last value); unchanged when no key repeats.
+
+    The input is bound once, so a parse feeding it is evaluated once per row.
+    """
+
+    def resolve(m: Column) -> Column:
+        keys = F.map_keys(m)
+        fixed = _dedupe(keys, F.map_values(m))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(
+            F.map_from_arrays(fixed["keys"], fixed["values"])
+        )
+
+    return F.transform(F.array(m), resolve).getItem(0)
 
 
 def record_keys(record: Column) -> Column:

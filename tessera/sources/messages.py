@@ -21,10 +21,23 @@ from tessera.functions import records as rec
 LINE_KEYS = ("origin", "line_no")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a batch of lines over all cores when it arrives in fewer partitions.
+
+    A line expands a hundredfold once decoded, so a handful of long lines in
+    one file split would otherwise be decoded by one task. Inputs that are
+    already split finer (and streams) are left as they are.
+    """
+    if lines.isStreaming:
+        return lines
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
+
+
 def parse_messages(lines: DataFrame) -> DataFrame:
     """One row per line: origin, line_no, message (NULL when not a message) and n_records."""
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    parsed = lines.select("origin", "line_no", message.alias("message"))
+    parsed = spread(lines).select("origin", "line_no", message.alias("message"))
     return parsed.withColumn("n_records", F.size("message").cast("int")).withColumn(
         "n_records", F.when(F.col("message").isNull(), F.lit(None).cast("int")).otherwise(F.col("n_records"))
     )
@@ -55,7 +68,7 @@ def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
     reason 'bad_json'; '{}' lines give no rows.
     """
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    parsed = lines.select(*LINE_KEYS, "value", *keep, message.alias("message"))
+    parsed = spread(lines).select(*LINE_KEYS, "value", *keep, message.alias("message"))
     bad = parsed.where(F.col("message").isNull()).select(
         *LINE_KEYS, "value", *keep,
         F.lit(None).cast("int").alias("record_pos"),
@@ -63,14 +76,16 @@ def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
         F.lit("bad_json").alias("reason"),
     )
     records = explode_records(parsed.where(F.col("message").isNotNull()), ("value", *keep))
-    cleaned = records.select(
-        *LINE_KEYS, "value", *keep, "record_pos",
-        rec.record_values(F.col("record")).alias("values"),
-        (rec.record_keys(F.col("record")) if key_check else F.lit(None).cast("array<string>")).alias("_keys"),
-    )
-    judged = cleaned.withColumn(
-        "reason", rec.reject_reason(F.col("values"), F.col("_keys") if key_check else None)
-    ).drop("_keys")
+    def verdict(record):
+        def with_reason(values):
+            keys = rec.record_keys(record) if key_check else None
+            return F.struct(values.alias("values"), rec.reject_reason(values, keys).alias("reason"))
+
+        return px.bind(rec.record_values(record), with_reason)
+
+    judged = records.select(
+        *LINE_KEYS, "value", *keep, "record_pos", px.bind(F.col("record"), verdict).alias("_v")
+    ).select(*LINE_KEYS, "value", *keep, "record_pos", "_v.values", "_v.reason")
     return judged.unionByName(bad)
 
 
@@ -78,12 +93,15 @@ def accepted_images(judged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted records as 32x32 images in HWC order."""
     ok = judged.where(F.col("reason").isNull())
     h, w = F.lit(rec.WIRE_HEIGHT), F.lit(rec.WIRE_WIDTH)
-    return ok.select(
-        *LINE_KEYS, "record_pos", *keep,
-        rec.record_label(F.col("values")).alias("label"),
-        h.alias("height"), w.alias("width"),
-        px.chw_to_hwc(rec.planar_pixels(F.col("values")), h, w).alias("pixels"),
-    )
+
+    def image(values):
+        return F.struct(
+            rec.record_label(values).alias("label"),
+            px.chw_to_hwc(rec.planar_pixels(values), h, w).alias("pixels"),
+        )
+
+    return ok.select(*LINE_KEYS, "record_pos", *keep, px.bind(F.col("values"), image).alias("_img")).select(
+        *LINE_KEYS, "record_pos", *keep, "_img.label", h.alias("height"), w.alias("width"), "_img.pixels")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -108,7 +126,7 @@ def message_volume(lines: DataFrame) -> DataFrame:
     shuffle moves a handful of counters per line.
     """
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    per_line = lines.select("origin", "arrived_at", "value", message.alias("m")).select(
+    per_line = spread(lines).select("origin", "arrived_at", "value", message.alias("m")).select(
         "origin", "arrived_at",
         (F.col("value") == "{}").cast("int").alias("empty"),
         F.col("m").isNull().cast("int").alias("bad"),
