@@ -40,6 +40,9 @@ LOGISTIC_TOL = 1e-6
 #: Tighter tolerance for fits whose coefficients are the result.
 LOGISTIC_PRECISE_TOL = 1e-9
 
+#: Rows per partition for fitting: about 100 MB of 3072-value double vectors.
+FIT_ROWS_PER_PARTITION = 4096
+
 _INDEX = "label_index"
 _PREDICTED = "predicted_label"
 
@@ -69,12 +72,19 @@ def fit(frame: DataFrame, name: str = "rf", **overrides) -> PipelineModel:
 
     The frame is persisted for the fit and released afterwards.
     """
-    rows = frame.select("features", "label").where(F.col("label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = frame.select("features", "label").where(F.col("label").isNotNull())
+    n_rows = labelled.count()
+    if n_rows == 0:
+        raise ValueError("no labelled rows to fit on")
+    # Logistic regression runs one light job per iteration, so partitions are
+    # sized to the data and a small batch does not pay for idle tasks each
+    # time. Tree fits do heavy work per pass and keep every core busy.
+    parts = max(1, -(-n_rows // FIT_ROWS_PER_PARTITION))
+    if name != "lr":
+        parts = max(parts, frame.sparkSession.sparkContext.defaultParallelism)
+    rows = labelled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexer = StringIndexer(inputCol="label", outputCol=_INDEX, stringOrderType="alphabetAsc").fit(rows)
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise ValueError("no labelled rows to fit on")
         classifier = estimator(name, n_rows, **overrides).fit(indexer.transform(rows))
     finally:
         rows.unpersist()
