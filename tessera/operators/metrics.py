@@ -69,8 +69,29 @@ def f1_of(p, r):
 
 def summary(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
     """n, accuracy, macro precision, macro recall and F1 per group with at least one scored row."""
-    classes = class_counts(confusion_cells(predictions, keys), keys)
-    per_class = classes.select(
+    return summary_of_cells(confusion_cells(predictions, keys), keys)
+
+
+def batch_count(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
+    """Rows per group, NULL labels and repeated rows included."""
+    return predictions.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def batch_summary(log: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
+    """Metrics, batch time and total row count per group, from a single scan of the log.
+
+    Unlabelled rows form their own cells: they count in ``row_count`` and
+    nowhere else. Groups whose rows are all unlabelled give no row.
+    """
+    cells = log.groupBy(*keys, "label", "prediction").agg(
+        F.count(F.lit(1)).alias("n"), F.max("batch_time").alias("batch_time"))
+    totals = cells.groupBy(*keys).agg(F.sum("n").alias("row_count"), F.max("batch_time").alias("batch_time"))
+    return summary_of_cells(cells.where(F.col("label").isNotNull()), keys).join(totals, list(keys))
+
+
+def summary_of_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """n, accuracy, macro precision, macro recall and F1 per group from (label, prediction, n) cells."""
+    per_class = class_counts(cells, keys).select(
         *keys, "support", "tp",
         _ratio(F.col("tp"), F.col("predicted")).alias("precision"),
         _ratio(F.col("tp"), F.col("support")).alias("recall"),
@@ -84,15 +105,9 @@ def summary(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFra
     return out.withColumn("f1", f1_of(F.col("macro_precision"), F.col("macro_recall")))
 
 
-def batch_count(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
-    """Rows per group, NULL labels and repeated rows included."""
-    return predictions.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-
 def metrics_by_batch(log: DataFrame) -> DataFrame:
     """Every logged batch of every model scored in one pass, with its batch time."""
-    times = log.groupBy(*BATCH_KEYS).agg(F.max("batch_time").alias("batch_time"))
-    return summary(log, BATCH_KEYS).join(times, list(BATCH_KEYS)).select(
+    return batch_summary(log).select(
         *BATCH_KEYS, "batch_time", "n", "accuracy", "macro_precision", "macro_recall", "f1"
     )
 
@@ -155,9 +170,7 @@ def round_half_away(x, digits: int = 4):
 
 def batch_report(log: DataFrame) -> DataFrame:
     """The per-batch report line: time, four metrics as 4-decimal text and the batch's row count."""
-    m = metrics_by_batch(log)
-    counts = batch_count(log).withColumnRenamed("n", "row_count")
-    return m.join(counts, list(BATCH_KEYS)).select(
+    return batch_summary(log).select(
         *BATCH_KEYS, "batch_time",
         round_half_away(F.col("accuracy")).alias("accuracy"),
         round_half_away(F.col("macro_precision")).alias("precision"),

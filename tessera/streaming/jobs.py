@@ -222,20 +222,8 @@ def _replace_dates(df: DataFrame, path: str) -> None:
 
 
 def _summary_from_cells(cells: DataFrame, keys) -> DataFrame:
-    classes = metrics.class_counts(cells, keys)
-    per_class = classes.select(
-        *keys, "support", "tp",
-        F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted")).alias("precision"),
-        F.when(F.col("support") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("support")).alias("recall"),
-    )
-    out = per_class.groupBy(*keys).agg(
-        F.sum("support").alias("n"),
-        (F.sum("tp") / F.sum("support")).alias("accuracy"),
-        F.avg("precision").alias("macro_precision"),
-        F.avg("recall").alias("macro_recall"),
-    ).withColumn("f1", metrics.f1_of(F.col("macro_precision"), F.col("macro_recall")))
     times = cells.groupBy(*keys).agg(F.max("batch_time").alias("batch_time"))
-    return out.join(times, list(keys)).select(
+    return metrics.summary_of_cells(cells, keys).join(times, list(keys)).select(
         *keys, "batch_time", "n", "accuracy", "macro_precision", "macro_recall", "f1")
 
 
