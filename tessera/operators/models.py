@@ -37,8 +37,10 @@ LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 #: Convergence tolerance for fits that report predictions and metrics.
 LOGISTIC_TOL = 1e-6
-#: Tighter tolerance for fits whose coefficients are the result.
-LOGISTIC_PRECISE_TOL = 1e-9
+#: Tolerance and iteration budget for fits whose coefficients are the result:
+#: intercepts absorb sums over thousands of unscaled features and converge last.
+LOGISTIC_PRECISE_TOL = 1e-12
+LOGISTIC_PRECISE_MAX_ITER = 5000
 
 #: Rows per partition for fitting: about 100 MB of 3072-value double vectors.
 FIT_ROWS_PER_PARTITION = 4096

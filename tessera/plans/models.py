@@ -49,7 +49,7 @@ def decision_tree_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the L2 multinomial logistic regression (saved) and report (class, feature, weight)."""
-    path = fit_and_save(spark, folder, "lr", tol=md.LOGISTIC_PRECISE_TOL)
+    path = fit_and_save(spark, folder, "lr", tol=md.LOGISTIC_PRECISE_TOL, maxIter=md.LOGISTIC_PRECISE_MAX_ITER)
     return md.logistic_weights(md.load(path))
 
 
