@@ -107,10 +107,10 @@ def record_label(values: Column) -> Column:
     return truncate_int(F.element_at(values, -1), "int")
 
 
-def record_id(origin: Column, value: Column, record_pos: Column) -> Column:
+def record_id(origin: Column, line_md5: Column, record_pos: Column) -> Column:
     """Stable record id: first 15 hex digits of md5(origin:md5(line):record_pos), as a BIGINT.
 
     Identical lines in one file share ids, so ids are never used to join or deduplicate.
     """
-    key = F.concat_ws(":", origin, F.md5(value), record_pos.cast("string"))
+    key = F.concat_ws(":", origin, line_md5, record_pos.cast("string"))
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")

@@ -61,8 +61,8 @@ def examples(lines: DataFrame, seed: int = im.DEFAULT_SEED) -> DataFrame:
     Stateless, so it serves tables and streams alike.
     """
     judged = msg.judge_records(lines)
-    images = msg.accepted_images(judged, keep=("value",)).withColumn(
-        "example_id", record_id(F.col("origin"), F.col("value"), F.col("record_pos"))).drop("value")
+    images = msg.accepted_images(judged, keep=("line_md5",)).withColumn(
+        "example_id", record_id(F.col("origin"), F.col("line_md5"), F.col("record_pos"))).drop("line_md5")
     augmented = im.default_augment(images.withColumn("image_id", F.col("example_id")), seed=seed)
     return im.to_feature_vector(augmented).select("origin", "line_no", "record_pos", "example_id", "label", "features")
 

@@ -65,17 +65,19 @@ def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
     """Every line's records with their cleaned values and a reject reason (NULL when accepted).
 
     Lines that are not messages come out once with ``record_pos`` NULL and
-    reason 'bad_json'; '{}' lines give no rows.
+    reason 'bad_json'; '{}' lines give no rows. ``value`` (the whole line) is
+    kept on rejected rows only; ``line_md5`` identifies the line everywhere.
     """
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    parsed = spread(lines).select(*LINE_KEYS, "value", *keep, message.alias("message"))
+    parsed = spread(lines).select(
+        *LINE_KEYS, "value", F.md5("value").alias("line_md5"), *keep, message.alias("message"))
     bad = parsed.where(F.col("message").isNull()).select(
-        *LINE_KEYS, "value", *keep,
+        *LINE_KEYS, "value", "line_md5", *keep,
         F.lit(None).cast("int").alias("record_pos"),
         F.lit(None).cast("array<double>").alias("values"),
         F.lit("bad_json").alias("reason"),
     )
-    records = explode_records(parsed.where(F.col("message").isNotNull()), ("value", *keep))
+    records = explode_records(parsed.where(F.col("message").isNotNull()), ("value", "line_md5", *keep))
     def verdict(record):
         def with_reason(values):
             keys = rec.record_keys(record) if key_check else None
@@ -84,8 +86,13 @@ def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
         return px.bind(rec.record_values(record), with_reason)
 
     judged = records.select(
-        *LINE_KEYS, "value", *keep, "record_pos", px.bind(F.col("record"), verdict).alias("_v")
-    ).select(*LINE_KEYS, "value", *keep, "record_pos", "_v.values", "_v.reason")
+        *LINE_KEYS, "value", "line_md5", *keep, "record_pos", px.bind(F.col("record"), verdict).alias("_v")
+    ).select(
+        *LINE_KEYS,
+        # the whole line is kept only where a reject must show it
+        F.when(F.col("_v.reason").isNotNull(), F.col("value")).alias("value"),
+        "line_md5", *keep, "record_pos", "_v.values", "_v.reason",
+    )
     return judged.unionByName(bad)
 
 
