@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tessera.operators import images as im
 from tessera.operators import quality as q
 from tessera.session import work_path
-from tessera.sources.tables import IMAGE_RECORDS, read_table
+from tessera.sources.tables import IMAGE_RECORDS, read_table, spread
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, IMAGE_RECORDS)
+    return spread(read_table(spark, folder, IMAGE_RECORDS))
 
 
 def _images(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,11 @@ from tessera.operators import images as im
 from tessera.operators import metrics
 from tessera.operators import models as md
 from tessera.session import work_path
-from tessera.sources.tables import IMAGE_RECORDS, read_table
+from tessera.sources.tables import IMAGE_RECORDS, read_table, spread
 
 
 def _frame(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    return im.training_frame(read_table(spark, folder, IMAGE_RECORDS), split)
+    return im.training_frame(spread(read_table(spark, folder, IMAGE_RECORDS)), split)
 
 
 def fit_and_save(spark: SparkSession, folder: str, name: str, out: str | None = None, **overrides) -> str:
@@ -57,7 +57,7 @@ def saved_model_predictions(spark: SparkSession, folder: str, name: str = "lr",
                             model_path: str | None = None) -> DataFrame:
     """Predictions of a saved model (fitted now when no path is given) for one split; labels may be NULL."""
     path = model_path or fit_and_save(spark, folder, name)
-    rows = read_table(spark, folder, IMAGE_RECORDS)
+    rows = spread(read_table(spark, folder, IMAGE_RECORDS))
     rows = rows.where(im.clean_split(F.col("split")) == split).where(
         (F.col("height") == im.MODEL_HEIGHT) & (F.col("width") == im.MODEL_WIDTH))
     frame = im.to_feature_vector(im.default_augment(im.valid_images(rows))).select("image_id", "label", "features")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tessera.operators import batching as b
 from tessera.session import work_path
 from tessera.sources import shards as sh
-from tessera.sources.tables import SHARD_FILES, read_table
+from tessera.sources.tables import SHARD_FILES, read_table, spread
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SHARD_FILES)
+    return spread(read_table(spark, folder, SHARD_FILES))
 
 
 def split_listing(spark: SparkSession, folder: str, split: str = "train") -> DataFrame:

@@ -34,13 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     (a local run), a fresh folder is made and registered, so that later calls
     in the same session reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
     if not root:
+        # a local run without a configured folder: make one for this session
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -17,23 +17,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions import pixels as px
 from tessera.functions import records as rec
+from tessera.sources.tables import spread
 
 LINE_KEYS = ("origin", "line_no")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a batch of lines over all cores when it arrives in fewer partitions.
-
-    A line expands a hundredfold once decoded, so a handful of long lines in
-    one file split would otherwise be decoded by one task. Inputs that are
-    already split finer (and streams) are left as they are.
-    """
-    if lines.isStreaming:
-        return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
-
-
 def parse_messages(lines: DataFrame) -> DataFrame:
     """One row per line: origin, line_no, message (NULL when not a message) and n_records."""
     message = rec.dedupe_map(rec.parse_message(F.col("value")))

@@ -13,3 +13,16 @@ PREDICTION_LOG = "prediction_log"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all cores when it arrives in fewer partitions.
+
+    Images and message lines cost far more to transform than to read, so a
+    table stored as one small file split would otherwise be processed by one
+    task. Inputs already split finer, and streams, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

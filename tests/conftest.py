@@ -20,10 +20,8 @@ def data_root() -> str:
 def spark():
     session = local_session(cpus="*", app="tessera-tests", memory="8g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tessera-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
     session.stop()
 
