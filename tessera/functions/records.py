@@ -103,8 +103,8 @@ def planar_pixels(values: Column) -> Column:
 
 
 def record_label(values: Column) -> Column:
-    """The last value, truncated toward zero."""
-    return truncate_int(F.element_at(values, -1), "int")
+    """The last value, truncated toward zero (NULL for an empty record)."""
+    return truncate_int(F.try_element_at(values, F.lit(-1)), "int")
 
 
 def record_id(origin: Column, line_md5: Column, record_pos: Column) -> Column:

@@ -47,6 +47,7 @@ ODD_LINES = [
     message([record(GOOD, 8, repeat_key=5)]),                # repeated key
     "[1, 2]",                                                # not an object
     '{"0": {"feature-0": "12"}}',                            # text where a number belongs
+    '{"0": {}}',                                             # a record without values
 ]
 
 
@@ -55,7 +56,7 @@ def test_odd_lines(spark):
     rejects = {(r["line_no"], r["record_pos"]): r["reason"] for r in msg.message_rejects(lines).collect()}
     assert rejects == {
         (3, None): "bad_json", (4, None): "bad_json", (7, 0): "null_value", (8, 0): "null_value",
-        (9, 0): "wrong_count", (12, None): "bad_json", (13, None): "bad_json",
+        (9, 0): "wrong_count", (12, None): "bad_json", (13, None): "bad_json", (14, 0): "wrong_count",
     }
     images = {(r["line_no"], r["record_pos"]): r for r in msg.decode_messages(lines).collect()}
     assert sorted(k[1] for k in images if k[0] == 1) == list(range(12))
@@ -70,8 +71,12 @@ def test_odd_lines(spark):
     assert (11, 0) not in key_checked
     volume = msg.message_volume(lines).first()
     assert volume["lines"] == len(ODD_LINES) and volume["empty_messages"] == 1 and volume["bad_lines"] == 4
-    assert volume["records"] == volume["accepted"] + volume["rejected"] == 19
-    assert volume["rejected"] == 3
+    assert volume["records"] == volume["accepted"] + volume["rejected"] == 20
+    assert volume["rejected"] == 4
+    fields = {(r["line_no"], r["record_pos"]): r for r in msg.split_features_label(
+        msg.explode_records(msg.parse_messages(lines))).collect()}
+    assert fields[(14, 0)]["n_values"] == 0 and fields[(14, 0)]["label"] is None
+    assert fields[(11, 0)]["n_values"] == 3073 and fields[(9, 0)]["n_values"] == 3072
 
 
 def test_parse_and_explode_laws(spark, sf001):
