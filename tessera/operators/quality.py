@@ -65,6 +65,21 @@ def split_clean_and_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame
     return clean, quarantine
 
 
+def source_quality(records: DataFrame) -> DataFrame:
+    """Per upload collection: rows, rows without any problem, and rows with each problem.
+
+    Tells which collection a bad batch of images came from. A collection
+    holding a large share of the catalogue is combined map-side like any other.
+    """
+    checked = image_problems(records)
+    counts = [F.sum(F.array_contains("problems", name).cast("long")).alias(name) for name in PROBLEMS]
+    return checked.groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((F.size("problems") == 0).cast("long")).alias("clean_rows"),
+        *counts,
+    )
+
+
 def label_distribution(records: DataFrame) -> DataFrame:
     """Rows per (cleaned split, label) and each class's share of its split; NULLs form their own groups."""
     counts = records.groupBy(clean_split(F.col("split")).alias("split"), "label").agg(F.count(F.lit(1)).alias("n"))
@@ -284,6 +299,14 @@ checked AS (
   FROM image_records r LEFT JOIN conflicts c USING (image_id))
 SELECT image_id, problems FROM checked WHERE len(problems) > 0"""
 
+SOURCE_QUALITY_SQL = (
+    VALIDATE_IMAGES_SQL.replace("SELECT r.image_id, list_filter([", "SELECT r.source, list_filter([")
+    .replace("SELECT image_id, problems FROM checked WHERE len(problems) > 0",
+             "SELECT source, count(*) AS rows, count(*) FILTER (WHERE len(problems) = 0) AS clean_rows, "
+             + ", ".join(f"count(*) FILTER (WHERE list_contains(problems, '{p}')) AS {p}" for p in PROBLEMS)
+             + " FROM checked GROUP BY source")
+)
+
 DUPLICATE_IMAGES_SQL = f"""WITH {_VALID_SQL.replace("AND lower(trim(split)) IN ('train', 'test')", "")}
 SELECT min(image_id) AS first_id, count(*) AS n_rows,
        list_sort(list_distinct(list(image_id))) AS image_ids,

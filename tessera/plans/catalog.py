@@ -131,6 +131,11 @@ def fitted_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return q.fit_normalize(_records(spark, folder))
 
 
+def collection_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload collection: rows, clean rows and rows with each problem."""
+    return q.source_quality(_records(spark, folder))
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Images per class and split, with each class's share of its split."""
     return q.label_distribution(_records(spark, folder))

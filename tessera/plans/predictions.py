@@ -78,6 +78,11 @@ def deduplicated_log(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(out)
 
 
+def relogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged batch: rows, distinct rows, verbatim copies, late re-logs and logging span."""
+    return pr.relog_summary(_log(spark, folder))
+
+
 def mistakes_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged mistake with what the catalogue says about the image."""
     return pr.misclassified(_log(spark, folder), read_table(spark, folder, IMAGE_RECORDS))

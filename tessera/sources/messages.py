@@ -204,3 +204,8 @@ JOIN message_lines m USING (origin, line_no)
 LEFT JOIN (SELECT origin, line_no, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS accepted
            FROM judged GROUP BY ALL) r USING (origin, line_no)
 GROUP BY l.origin"""
+
+SPLIT_FEATURES_LABEL_SQL = f"""WITH {_JUDGED_SQL}
+SELECT origin, line_no, record_pos, vals[1:len(vals) - 1] AS features,
+       trunc(vals[len(vals)])::INTEGER AS label, len(vals)::INTEGER AS n_values
+FROM judged"""

@@ -97,6 +97,7 @@ def test_record_order_is_numeric(spark):
     (plans.rejected_messages, msg.MESSAGE_REJECTS_SQL),
     (plans.file_volume, msg.MESSAGE_VOLUME_SQL),
     (plans.decoded_images, msg.DECODE_MESSAGES_SQL),
+    (plans.record_fields, msg.SPLIT_FEATURES_LABEL_SQL),
 ])
 def test_message_jobs_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)

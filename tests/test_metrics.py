@@ -66,6 +66,7 @@ CASES = [
     (plans.deduplicated_log, pr.DEDUPE_LOG_SQL),
     (plans.mistakes_for_review, pr.MISCLASSIFIED_SQL),
     (plans.accuracy_over_time, pr.ACCURACY_TREND_SQL),
+    (plans.relogs, pr.RELOG_SUMMARY_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (catalog.class_balance, q.LABEL_DISTRIBUTION_SQL),
     (catalog.duplicates, q.DUPLICATE_IMAGES_SQL),
     (catalog.leakage, q.TRAIN_TEST_LEAKAGE_SQL),
+    (catalog.collection_quality, q.SOURCE_QUALITY_SQL),
 ]
 
 
