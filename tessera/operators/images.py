@@ -389,3 +389,67 @@ SELECT image_id, label, height, width, {_NORMALIZED} AS pixels, flipped FROM fli
 
 CUSTOM_TRANSFORM_SQL = f"""WITH {_HWC_SQL}
 SELECT image_id, label, height, width, list_transform(px, lambda v: 255.0 - v) AS pixels FROM valid"""
+
+
+def _resample_sql(src: str, n: str, m: str, o: str, tap: str) -> str:
+    """One output byte of the one-axis resample, as a DuckDB expression (``tap`` maps ``j`` to a 1-based index)."""
+    s = f"({n} / {m})"
+    support = f"greatest({s}, 1.0)"
+    centre = f"(({o}) + 0.5) * {s}"
+    lo = f"greatest(0, floor({centre} - {support})::INTEGER)"
+    hi = f"least({n} - 1, ceil({centre} + {support})::INTEGER)"
+    weight = f"greatest(0.0, 1.0 - abs(j + 0.5 - {centre}) / {support})"
+    total = f"list_reduce(list_transform(range({lo}, {hi} + 1), lambda j: {weight}), lambda a, b: a + b, 0.0)"
+    acc = (f"list_reduce(list_transform(range({lo}, {hi} + 1), lambda j: "
+           f"floor(0.5 + {float(px.RESAMPLE_ONE)} * {weight} / {total})::BIGINT * {src}[{tap}]), "
+           f"lambda a, b: a + b, 0::BIGINT)")
+    return f"least(255, floor(({acc} + {px.RESAMPLE_HALF}) / {float(px.RESAMPLE_ONE)}))::INTEGER"
+
+
+def resize_rows_sql(src: str, height: str, width: str, new_width: int) -> str:
+    """DuckDB expression resampling every row of HWC list ``src`` to ``new_width`` columns."""
+    mw = int(new_width)
+    return (f"list_transform(range({height} * {mw} * 3), lambda q: "
+            + _resample_sql(src, width, str(mw), f"(q // 3) % {mw}", f"(((q // 3) // {mw}) * {width} + j) * 3 + q % 3 + 1")
+            + ")")
+
+
+def resize_columns_sql(src: str, height: str, width: int, new_height: int) -> str:
+    """DuckDB expression resampling every column of HWC list ``src`` (``width`` columns) to ``new_height`` rows."""
+    mw, mh = int(width), int(new_height)
+    return (f"list_transform(range({mh} * {mw} * 3), lambda q: "
+            + _resample_sql(src, height, str(mh), f"(q // 3) // {mw}", f"(j * {mw} + (q // 3) % {mw}) * 3 + q % 3 + 1")
+            + ")")
+
+
+RESIZE_BILINEAR_SQL = f"""WITH {_HWC_SQL},
+wide AS (SELECT *, {resize_rows_sql('px', 'height', 'width', 16)} AS mid FROM valid)
+SELECT image_id, label, 16 AS height, 16 AS width, {resize_columns_sql('mid', 'height', 16, 16)} AS pixels FROM wide"""
+
+STANDARDIZE_GEOMETRY_SQL = f"""WITH {_HWC_SQL},
+wide AS (SELECT *, CASE WHEN height = 32 AND width = 32 THEN px
+                        ELSE {resize_rows_sql('px', 'height', 'width', 32)} END AS mid FROM valid)
+SELECT image_id, label, 32 AS height, 32 AS width,
+       CASE WHEN height = 32 AND width = 32 THEN px ELSE {resize_columns_sql('mid', 'height', 32, 32)} END AS pixels,
+       NOT (height = 32 AND width = 32) AS resized
+FROM wide"""
+
+_FLIP_H = ("list_transform(range(len(px)), lambda i: "
+           "px[((i // 3) // width * width + width - 1 - (i // 3) % width) * 3 + i % 3 + 1])")
+_SHIFT_2_M1_3 = """list_transform(range(len(px)), lambda i: px[
+                 ((CASE WHEN i % 3 = 0 THEN ((((i // 3) // width - 2) % height) + height) % height
+                        WHEN i % 3 = 2 THEN ((((i // 3) // width - 3) % height) + height) % height
+                        ELSE (i // 3) // width END) * width
+                  + (CASE WHEN i % 3 = 1 THEN ((((i // 3) % width + 1) % width) + width) % width
+                          ELSE (i // 3) % width END)) * 3 + i % 3 + 1])"""
+
+COMPOSE_SQL = f"""WITH {_HWC_SQL},
+flipped AS (
+  SELECT image_id, label, height, width,
+         CASE WHEN {_draw_sql('s1_h')} < 0.5 THEN {_FLIP_H} ELSE px END AS px FROM valid),
+shifted AS (
+  SELECT image_id, label, height, width,
+         CASE WHEN {_draw_sql('s2')} < 0.5 THEN {_SHIFT_2_M1_3} ELSE px END AS px FROM flipped),
+wide AS (SELECT *, {resize_rows_sql('px', 'height', 'width', 16)} AS mid FROM shifted),
+resized AS (SELECT image_id, label, 16 AS height, 16 AS width, {resize_columns_sql('mid', 'height', 16, 16)} AS px FROM wide)
+SELECT image_id, label, height, width, {_NORMALIZED} AS pixels FROM resized"""

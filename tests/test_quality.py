@@ -18,6 +18,9 @@ CASES = [
     (catalog.normalized_images, im.NORMALIZE_SQL),
     (catalog.default_augmented, im.DEFAULT_AUGMENT_SQL),
     (catalog.custom_images, im.CUSTOM_TRANSFORM_SQL),
+    (catalog.resized_images, im.RESIZE_BILINEAR_SQL),
+    (catalog.standardized_images, im.STANDARDIZE_GEOMETRY_SQL),
+    (catalog.composed_images, im.COMPOSE_SQL),
     (catalog.holdout_assignment, q.KEYED_HOLDOUT_SQL),
     (catalog.image_problems, q.VALIDATE_IMAGES_SQL),
     (catalog.channel_statistics, q.CHANNEL_STATS_SQL),
