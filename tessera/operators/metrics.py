@@ -40,19 +40,26 @@ def confusion_cells(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def class_counts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Support, predicted and true-positive counts per group and class of the class set."""
+    """Support, predicted and true-positive counts per group and class of the class set.
+
+    Cells with a NULL label are masked out here rather than filtered before,
+    so one cell aggregation can feed both this and whole-group row counts.
+    """
     n = F.col("n")
     zero = F.lit(0).cast("bigint")
+    labelled = F.col("label").isNotNull()
     sides = F.explode(
         F.array(
             F.struct(F.col("label").alias("class"), n.alias("support"), zero.alias("predicted"),
                      F.when(F.col("label") == F.col("prediction"), n).otherwise(zero).alias("tp")),
-            F.struct(F.col("prediction").alias("class"), zero.alias("support"), n.alias("predicted"), zero.alias("tp")),
+            F.struct(F.when(labelled, F.col("prediction")).alias("class"), zero.alias("support"),
+                     n.alias("predicted"), zero.alias("tp")),
         )
     )
     return (
         cells.select(*keys, sides.alias("s"))
         .select(*keys, "s.*")
+        .where(F.col("class").isNotNull())
         .groupBy(*keys, "class")
         .agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"), F.sum("tp").alias("tp"))
     )
@@ -80,13 +87,46 @@ def batch_count(predictions: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> Dat
 def batch_summary(log: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
     """Metrics, batch time and total row count per group, from a single scan of the log.
 
-    Unlabelled rows form their own cells: they count in ``row_count`` and
-    nowhere else. Groups whose rows are all unlabelled give no row.
+    One linear pipeline: cells, then classes, then groups. Unlabelled cells
+    travel as a NULL class that carries only their row count, so they count
+    in ``row_count`` and nowhere else. Groups whose rows are all unlabelled
+    give no row.
     """
     cells = log.groupBy(*keys, "label", "prediction").agg(
         F.count(F.lit(1)).alias("n"), F.max("batch_time").alias("batch_time"))
-    totals = cells.groupBy(*keys).agg(F.sum("n").alias("row_count"), F.max("batch_time").alias("batch_time"))
-    return summary_of_cells(cells.where(F.col("label").isNotNull()), keys).join(totals, list(keys))
+    n = F.col("n")
+    zero = F.lit(0).cast("bigint")
+    labelled = F.col("label").isNotNull()
+    scored_n = F.when(labelled, n).otherwise(zero)
+    sides = F.explode(F.array(
+        F.struct(F.col("label").alias("class"), scored_n.alias("support"), zero.alias("predicted"),
+                 F.when(F.col("label") == F.col("prediction"), n).otherwise(zero).alias("tp"),
+                 n.alias("rows"), F.col("batch_time").alias("bt")),
+        F.struct(F.when(labelled, F.col("prediction")).alias("class"), zero.alias("support"),
+                 scored_n.alias("predicted"), zero.alias("tp"), zero.alias("rows"), F.col("batch_time").alias("bt")),
+    ))
+    classes = cells.select(*keys, sides.alias("s")).select(*keys, "s.*").groupBy(*keys, "class").agg(
+        F.sum("support").alias("support"), F.sum("predicted").alias("predicted"), F.sum("tp").alias("tp"),
+        F.sum("rows").alias("rows"), F.max("bt").alias("bt"))
+    is_class = F.col("class").isNotNull()
+    per_class = classes.select(
+        *keys, "support", "tp", "rows", "bt",
+        F.when(is_class, _ratio(F.col("tp"), F.col("predicted"))).alias("precision"),
+        F.when(is_class, _ratio(F.col("tp"), F.col("support"))).alias("recall"),
+    )
+    out = per_class.groupBy(*keys).agg(
+        F.sum("support").alias("n"),
+        F.sum("tp").alias("_tp"),
+        F.avg("precision").alias("macro_precision"),
+        F.avg("recall").alias("macro_recall"),
+        F.sum("rows").alias("row_count"),
+        F.max("bt").alias("batch_time"),
+    ).where(F.col("n") > 0)
+    return (
+        out.withColumn("accuracy", F.col("_tp") / F.col("n"))
+        .withColumn("f1", f1_of(F.col("macro_precision"), F.col("macro_recall")))
+        .drop("_tp")
+    )
 
 
 def summary_of_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -320,3 +320,20 @@ train AS (
   FROM valid WHERE split = 'train' GROUP BY ALL)
 SELECT t.image_id, t.label, train.train_ids, train.train_labels
 FROM valid t JOIN train USING (height, width, chw) WHERE t.split = 'test'"""
+
+APPROX_CHANNEL_QUANTILES_SQL = f"""WITH {_VALID_SQL},
+vals AS (
+  SELECT split, (i - 1) // (height * width) AS channel, chw[i] AS v
+  FROM valid, range(1, len(chw) + 1) t(i)),
+hist AS (SELECT split, channel, v, count(*) AS c FROM vals GROUP BY ALL),
+cum AS (
+  SELECT *, sum(c) OVER (PARTITION BY split, channel ORDER BY v) AS cum,
+         sum(c) OVER (PARTITION BY split, channel) AS total
+  FROM hist)
+SELECT split, channel::INTEGER AS channel,
+       min(v) FILTER (WHERE cum >= 0.01::DOUBLE * total)::INTEGER AS q01,
+       min(v) FILTER (WHERE cum >= 0.25::DOUBLE * total)::INTEGER AS q25,
+       min(v) FILTER (WHERE cum >= 0.5::DOUBLE * total)::INTEGER AS q50,
+       min(v) FILTER (WHERE cum >= 0.75::DOUBLE * total)::INTEGER AS q75,
+       min(v) FILTER (WHERE cum >= 0.99::DOUBLE * total)::INTEGER AS q99
+FROM cum GROUP BY ALL"""

@@ -75,6 +75,13 @@ def test_log_jobs_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
+def test_batch_metrics_scan_the_log_once(spark, odd):
+    """Metrics, batch time and row counts come from one aggregation of one scan."""
+    df = m.batch_report(spark.read.parquet(f"{odd}/prediction_log.parquet"))
+    physical = df._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("FileScan parquet") == 1 and "Join" not in physical
+
+
 def test_report_written_by_batch(spark, odd, tmp_path):
     out = str(tmp_path / "report")
     plans.report_lines(spark, odd, out=out)

@@ -28,6 +28,7 @@ CASES = [
     (catalog.duplicates, q.DUPLICATE_IMAGES_SQL),
     (catalog.leakage, q.TRAIN_TEST_LEAKAGE_SQL),
     (catalog.collection_quality, q.SOURCE_QUALITY_SQL),
+    (catalog.pixel_quantiles, q.APPROX_CHANNEL_QUANTILES_SQL),
 ]
 
 
