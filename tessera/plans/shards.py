@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tessera.operators import batching as b
 from tessera.session import work_path
@@ -23,12 +24,16 @@ def split_listing(spark: SparkSession, folder: str, split: str = "train") -> Dat
 def ingested_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every accepted shard's images as one table, written partitioned by split; refusals written beside it."""
     out = out or work_path(spark, "ingest_shard_files")
-    decoded = sh.decode_shards(_files(spark, folder))
-    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
-    stored = spark.read.parquet(f"{out}/decoded")
-    images = stored.where(F.col("reason").isNull()).select("folder", "shard", "split", "row_idx", "label", "pixels_chw")
-    sh.write_image_table(images, f"{out}/images")
-    sh.write_rejects(stored.where(F.col("reason").isNotNull()).select("path", "length", "reason"), f"{out}/rejects")
+    # one decode feeds both tables; it is deterministic, so a lost partition is recomputed
+    decoded = sh.decode_shards(_files(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        images = decoded.where(F.col("reason").isNull()).select(
+            "folder", "shard", "split", "row_idx", "label", "pixels_chw")
+        sh.write_image_table(images, f"{out}/images")
+        sh.write_rejects(decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason"),
+                         f"{out}/rejects")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{out}/images").select("folder", "shard", "split", "row_idx", "label", "pixels_chw")
 
 
@@ -72,15 +77,19 @@ def exported_messages(spark: SparkSession, folder: str, split: str = "train", bs
     out = out or work_path(spark, "export_messages")
     files = _files(spark, folder)
     decoded = sh.decode_shards(files.where(sh.shard_split(sh.shard_name(F.col("path"))) == split))
-    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
-    stored = spark.read.parquet(f"{out}/decoded")
-    stored.where(F.col("reason").isNotNull()).select("path", "length", "reason").write.mode("overwrite").parquet(
-        f"{out}/refused")
-    images = b.drop_remainder(stored.where(F.col("reason").isNull()), bs)
-    lines = b.repeat_epochs(b.encode_messages(b.assign_batches(images, bs)), passes)
-    lines = lines.select("folder", "shard", F.col("epoch").cast("int").alias("epoch"), "message_idx", "value")
-    write_message_files(lines, f"{out}/lines")
-    return lines
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason").write.mode(
+            "overwrite").parquet(f"{out}/refused")
+        images = b.drop_remainder(decoded.where(F.col("reason").isNull()), bs)
+        lines = b.repeat_epochs(b.encode_messages(b.assign_batches(images, bs)), passes)
+        lines = lines.select("folder", "shard", F.col("epoch").cast("int").alias("epoch"), "message_idx", "value")
+        lines.write.mode("overwrite").parquet(f"{out}/table")
+    finally:
+        decoded.unpersist()
+    written = spark.read.parquet(f"{out}/table")
+    write_message_files(written, f"{out}/lines")
+    return written
 
 
 def write_message_files(lines: DataFrame, path: str) -> None:
