@@ -38,9 +38,9 @@ def record_fields(spark: SparkSession, folder: str) -> DataFrame:
 def decoded_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Accepted records as 32x32 HWC images; rejected lines and records are written to a quarantine table."""
     out = out or work_path(spark, "decode_messages")
-    judged = msg.judge_records(_lines(spark, folder))
-    judged.write.mode("overwrite").parquet(f"{out}/judged")
-    stored = spark.read.parquet(f"{out}/judged")
+    checked = msg.check_records(_lines(spark, folder))
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    stored = spark.read.parquet(f"{out}/checked")
     msg.rejected(stored).write.mode("overwrite").parquet(f"{out}/rejects")
     return msg.accepted_images(stored)
 
@@ -60,8 +60,8 @@ def examples(lines: DataFrame, seed: int = im.DEFAULT_SEED) -> DataFrame:
 
     Stateless, so it serves tables and streams alike.
     """
-    judged = msg.judge_records(lines)
-    images = msg.accepted_images(judged, keep=("line_md5",)).withColumn(
+    checked = msg.check_records(lines)
+    images = msg.accepted_images(checked, keep=("line_md5",)).withColumn(
         "example_id", record_id(F.col("origin"), F.col("line_md5"), F.col("record_pos"))).drop("line_md5")
     augmented = im.default_augment(images.withColumn("image_id", F.col("example_id")), seed=seed)
     return im.to_feature_vector(augmented).select("origin", "line_no", "record_pos", "example_id", "label", "features")

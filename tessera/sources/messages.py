@@ -49,7 +49,7 @@ def split_features_label(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def check_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line's records with their cleaned values and a reject reason (NULL when accepted).
 
     Lines that are not messages come out once with ``record_pos`` NULL and
@@ -66,27 +66,27 @@ def judge_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
         F.lit("bad_json").alias("reason"),
     )
     records = explode_records(parsed.where(F.col("message").isNotNull()), ("value", "line_md5", *keep))
-    def verdict(record):
+    def assess(record):
         def with_reason(values):
             keys = rec.record_keys(record) if key_check else None
             return F.struct(values.alias("values"), rec.reject_reason(values, keys).alias("reason"))
 
         return px.bind(rec.record_values(record), with_reason)
 
-    judged = records.select(
-        *LINE_KEYS, "value", "line_md5", *keep, "record_pos", px.bind(F.col("record"), verdict).alias("_v")
+    checked = records.select(
+        *LINE_KEYS, "value", "line_md5", *keep, "record_pos", px.bind(F.col("record"), assess).alias("_v")
     ).select(
         *LINE_KEYS,
         # the whole line is kept only where a reject must show it
         F.when(F.col("_v.reason").isNotNull(), F.col("value")).alias("value"),
         "line_md5", *keep, "record_pos", "_v.values", "_v.reason",
     )
-    return judged.unionByName(bad)
+    return checked.unionByName(bad)
 
 
-def accepted_images(judged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accepted_images(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted records as 32x32 images in HWC order."""
-    ok = judged.where(F.col("reason").isNull())
+    ok = checked.where(F.col("reason").isNull())
     h, w = F.lit(rec.WIRE_HEIGHT), F.lit(rec.WIRE_WIDTH)
 
     def image(values):
@@ -99,25 +99,25 @@ def accepted_images(judged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *LINE_KEYS, "record_pos", *keep, "_img.label", h.alias("height"), w.alias("width"), "_img.pixels")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """Rejected lines and records: origin, line_no, record_pos, reason and the whole line."""
-    return judged.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "record_pos", "reason", "value")
+    return checked.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "record_pos", "reason", "value")
 
 
 def decode_messages(lines: DataFrame, key_check: bool = False) -> DataFrame:
     """Accepted records of every line as labelled 32x32 HWC images."""
-    return accepted_images(judge_records(lines, key_check))
+    return accepted_images(check_records(lines, key_check))
 
 
 def message_rejects(lines: DataFrame, key_check: bool = False) -> DataFrame:
     """Every line or record that cannot be decoded, with the reason."""
-    return rejected(judge_records(lines, key_check))
+    return rejected(check_records(lines, key_check))
 
 
 def message_volume(lines: DataFrame) -> DataFrame:
     """Per file: arrival time, lines, '{}' lines, bad lines, records, accepted, rejected and bytes.
 
-    Record verdicts are counted per line inside the parsed map, so the one
+    Record outcomes are counted per line inside the parsed map, so the one
     shuffle moves a handful of counters per line.
     """
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
@@ -147,7 +147,7 @@ def message_volume(lines: DataFrame) -> DataFrame:
 # DuckDB reads the lines with its own JSON functions; a repeated field keeps
 # its first position and its last value, as in the jobs.
 
-_JUDGED_SQL = """
+_CHECKED_SQL = """
 objects AS (
   SELECT origin, line_no, value,
          coalesce(CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT', false) AS is_object
@@ -170,7 +170,7 @@ entries AS (
   FROM fields GROUP BY ALL),
 vals AS (
   SELECT origin, line_no, record_key, list(v ORDER BY pos) AS vals FROM entries GROUP BY ALL),
-judged AS (
+checked AS (
   SELECT r.origin, r.line_no, l.value, r.key::INTEGER AS record_pos, coalesce(v.vals, []) AS vals,
          CASE WHEN list_bool_or(list_transform(coalesce(v.vals, []), lambda x: x IS NULL)) THEN 'null_value'
               WHEN len(coalesce(v.vals, [])) <> 3073 THEN 'wrong_count' END AS reason
@@ -180,18 +180,18 @@ judged AS (
   WHERE l.ok)
 """
 
-MESSAGE_REJECTS_SQL = f"""WITH {_JUDGED_SQL}
-SELECT origin, line_no, record_pos, reason, value FROM judged WHERE reason IS NOT NULL
+MESSAGE_REJECTS_SQL = f"""WITH {_CHECKED_SQL}
+SELECT origin, line_no, record_pos, reason, value FROM checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT origin, line_no, NULL, 'bad_json', value FROM lines WHERE NOT ok"""
 
-DECODE_MESSAGES_SQL = f"""WITH {_JUDGED_SQL}
+DECODE_MESSAGES_SQL = f"""WITH {_CHECKED_SQL}
 SELECT origin, line_no, record_pos, trunc(vals[3073])::INTEGER AS label, 32 AS height, 32 AS width,
        list_transform(range(3072), lambda i:
            (((trunc(vals[(i % 3) * 1024 + i // 3 + 1])::BIGINT % 256) + 256) % 256)::INTEGER) AS pixels
-FROM judged WHERE reason IS NULL"""
+FROM checked WHERE reason IS NULL"""
 
-MESSAGE_VOLUME_SQL = f"""WITH {_JUDGED_SQL}
+MESSAGE_VOLUME_SQL = f"""WITH {_CHECKED_SQL}
 SELECT l.origin, max(m.arrived_at) AS arrived_at, count(*) AS lines,
        count(*) FILTER (WHERE l.value = '{{}}') AS empty_messages,
        count(*) FILTER (WHERE NOT l.ok) AS bad_lines,
@@ -202,10 +202,10 @@ SELECT l.origin, max(m.arrived_at) AS arrived_at, count(*) AS lines,
 FROM lines l
 JOIN message_lines m USING (origin, line_no)
 LEFT JOIN (SELECT origin, line_no, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS accepted
-           FROM judged GROUP BY ALL) r USING (origin, line_no)
+           FROM checked GROUP BY ALL) r USING (origin, line_no)
 GROUP BY l.origin"""
 
-SPLIT_FEATURES_LABEL_SQL = f"""WITH {_JUDGED_SQL}
+SPLIT_FEATURES_LABEL_SQL = f"""WITH {_CHECKED_SQL}
 SELECT origin, line_no, record_pos, vals[1:len(vals) - 1] AS features,
        trunc(vals[len(vals)])::INTEGER AS label, len(vals)::INTEGER AS n_values
-FROM judged"""
+FROM checked"""

@@ -55,14 +55,14 @@ def ingest_images(lines: DataFrame, images_out: str, rejects_out: str, checkpoin
     """Decode each micro-batch into the image table and quarantine its rejects, one parse per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = msg.judge_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = msg.check_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if judged.isEmpty():
+            if checked.isEmpty():
                 return
-            write_batch_partition(msg.accepted_images(judged), images_out, batch_id)
-            write_batch_partition(msg.rejected(judged), rejects_out, batch_id)
+            write_batch_partition(msg.accepted_images(checked), images_out, batch_id)
+            write_batch_partition(msg.rejected(checked), rejects_out, batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -103,14 +103,14 @@ class BatchTrainer:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batch_time = lines.select(F.max("batch_time")).first()[0]
-            judged = msg.judge_records(lines.drop("batch_time")).persist(StorageLevel.MEMORY_AND_DISK)
+            checked = msg.check_records(lines.drop("batch_time")).persist(StorageLevel.MEMORY_AND_DISK)
             per_file = lines.groupBy("origin").agg(F.count(F.lit(1)).alias("lines")).join(
-                judged.where(F.col("reason").isNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("records")),
+                checked.where(F.col("reason").isNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("records")),
                 "origin", "left",
             ).select("origin", "lines", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
             write_batch_partition(per_file, f"{self.out}/batch_files", batch_id)
-            write_batch_partition(msg.rejected(judged), f"{self.out}/rejects", batch_id)
-            judged.unpersist()
+            write_batch_partition(msg.rejected(checked), f"{self.out}/rejects", batch_id)
+            checked.unpersist()
             if not self.fit:
                 return
             frame = examples(lines.drop("batch_time")).withColumnRenamed("example_id", "image_id")
