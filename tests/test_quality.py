@@ -94,3 +94,21 @@ def test_augment_epochs(spark, sf001):
     base = catalog.training_rows(spark, sf001, "train").count()
     assert out.count() == 3 * base
     assert out.select("epoch").distinct().count() == 3
+
+
+def test_holdout_extremes_and_shares(spark, odd):
+    records = spark.read.parquet(f"{odd}/image_records.parquet")
+    assert q.keyed_holdout(records, 0.0).where("holdout").count() == 0
+    assert q.keyed_holdout(records, 1.0).where("NOT holdout").count() == 0
+    one = {r["image_id"]: r["holdout"] for r in q.keyed_holdout(records.repartition(3)).collect()}
+    two = {r["image_id"]: r["holdout"] for r in q.keyed_holdout(records.coalesce(1)).collect()}
+    assert one == two
+    shares = q.label_distribution(records).groupBy("split").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in shares)
+
+
+def test_clean_and_quarantine_partition_the_rows(spark, odd):
+    records = spark.read.parquet(f"{odd}/image_records.parquet")
+    clean, quarantine = q.split_clean_and_quarantine(records)
+    assert clean.count() + quarantine.count() == records.count()
+    assert quarantine.where(F.size(F.filter("problems", lambda p: p != "out_of_range")) == 0).count() == 0
