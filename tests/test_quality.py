@@ -112,3 +112,11 @@ def test_clean_and_quarantine_partition_the_rows(spark, odd):
     clean, quarantine = q.split_clean_and_quarantine(records)
     assert clean.count() + quarantine.count() == records.count()
     assert quarantine.where(F.size(F.filter("problems", lambda p: p != "out_of_range")) == 0).count() == 0
+
+
+def test_unflipped_passes_are_equal(spark, sf001):
+    out = catalog.augmented_epochs(spark, sf001, passes=3).where(~F.col("flipped"))
+    first = out.where(F.col("epoch") == 0).select("image_id", F.col("features").alias("f0"))
+    later = out.where(F.col("epoch") > 0).select("image_id", "features")
+    pairs = later.join(first.dropDuplicates(["image_id"]), "image_id").collect()
+    assert pairs and all(r["features"] == r["f0"] for r in pairs)
