@@ -137,3 +137,15 @@ def test_chain_on_full_size_images_is_fast(spark):
     assert out.count() == 64
     assert len(out.first()["pixels"]) == 3072
     assert time.time() - start < 60
+
+
+@settings(max_examples=8, deadline=None)
+@given(images)
+def test_layout_round_trip(spark, image):
+    from tessera.functions import pixels as px
+
+    (h, w), chw = image
+    df = frame(spark, [(1, 0, h, w, chw, "train")])
+    back = df.select(px.hwc_to_chw(px.chw_to_hwc(F.col("pixels_chw"), F.col("height"), F.col("width")),
+                                   F.col("height"), F.col("width")).alias("p")).first()["p"]
+    assert back == chw
