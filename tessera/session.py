@@ -30,9 +30,9 @@ def local_session(cpus: int | str = "*", app: str = "tessera", memory: str = "8g
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. When it is unset
-    (a local run), a fresh folder is made and registered, so that later calls
-    in the same session reuse it.
+    On a cluster this must be set to a shared file system, and a session
+    without it is refused. In a local run a fresh folder is made and
+    registered, so that later calls in the same session reuse it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
     if not root:
-        # a local run without a configured folder: make one for this session
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
