@@ -58,8 +58,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every piece gets a place, pieces of a sequence lie side by side from
     offset 0, and equal pieces are interchangeable. All columns of ``pieces``
-    stay; an empty table stays empty.
+    stay, but for earlier ones of the two new names; an empty table stays empty.
     """
+    pieces = pieces.select(*[c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")])
     task, number = unused_name(pieces, "task"), unused_name(pieces, "number")
     names = pieces.columns
     length_at = names.index("length")

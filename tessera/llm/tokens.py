@@ -3,69 +3,59 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+import regex
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-#: A gap in white space that a byte-level tokenizer may treat as one piece across a single space.
-WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
-#: Places before a space that follows a non-space: no piece of the tokenizer crosses them.
-WORD_GAP = re.compile(r"(?<=\S)(?= )")
+#: How byte-level tokenizers cut a text before they look for ids: English endings, words, numbers, signs, white space.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_signs() -> dict[int, str]:
+    """The visible sign that stands for each byte in a byte-level vocabulary: its own, or one from U+0100 on."""
+    hidden = [b for b in range(256) if b == 0x20 or not chr(b).isprintable()]
+    return {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, as little-endian 32-bit ids.
 
-    Strings of special tokens inside a text are ordinary text. Byte-level
-    tokenizers never join a space with what stands before it, so each word is
-    encoded once with the library and remembered; ``memo_words`` bounds the
-    memory, and words met after that are encoded again each time. Any other
-    tokenizer encodes whole texts.
+    Strings of special tokens inside a text are ordinary text. A byte-level
+    tokenizer gives each piece of a text the same ids wherever it stands, so its
+    model is asked once for each piece. ``memo_pieces`` bounds the memory for
+    that; pieces met later are looked up again each time. Any other tokenizer
+    encodes whole texts.
     """
 
-    def __init__(self, definition: str, memo_words: int = 800_000):
+    def __init__(self, definition: str, memo_pieces: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.by_word = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and (
-            self.tokenizer.normalizer is None and not self.tokenizer.pre_tokenizer.add_prefix_space
-        )
-        self.memo: dict[str, bytes] = {"": b""}
-        self.memo_words = memo_words
+        self.model, cut = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self.by_piece = isinstance(self.model, models.BPE) and self.tokenizer.normalizer is None and isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space
+        self.signs = byte_signs()
+        self.memo: dict[str, bytes] = {}
+        self.memo_pieces = memo_pieces
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _ids(self, piece: str) -> bytes:
+        signs = piece.encode().decode("latin-1").translate(self.signs)
+        return array("I", [token.id for token in self.model.tokenize(signs)]).tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        words = [split_words(t) for t in texts]
-        new = list(set().union(*words).difference(self.memo))
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        if len(self.memo) + len(fresh) <= self.memo_words:
-            self.memo.update(fresh)
-            ids = self.memo.__getitem__
-        else:
-            memo = self.memo
-
-            def ids(word: str) -> bytes:
-                return fresh[word] if word in fresh else memo[word]
-
-        return [b"".join(map(ids, w)) for w in words]
-
-
-def split_words(text: str) -> list[str]:
-    """Cut a text before the spaces between words; the parts joined again are the text."""
-    if WIDE_GAP.search(text):
-        return WORD_GAP.split(text)
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+        if not self.by_piece:
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        pieces = [PIECES.findall(t) for t in texts]
+        known = self.memo
+        fresh = {piece: self._ids(piece) for piece in set().union(*pieces).difference(known)}
+        if len(known) + len(fresh) <= self.memo_pieces:
+            known.update(fresh)
+            return [b"".join(map(known.__getitem__, own)) for own in pieces]
+        return [b"".join([known[p] if p in known else fresh[p] for p in own]) for own in pieces]
 
 
 @lru_cache(maxsize=2)
