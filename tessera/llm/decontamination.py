@@ -74,16 +74,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
 
-    texts = docs.select(F.col("doc_id").alias("doc_id"), text_key().alias("text_key"), words(text_of()).alias("words"))
-    places = texts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode(shingles(F.col("words"))).alias("place", "hash"))
+    texts = docs.select(F.col("doc_id").alias("doc_id"), text_key().alias("text_key"), text_of().alias("text"))
+    parts = texts.select("doc_id", "text_key", words(F.col("text")).alias("words"))
+    places = parts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode(shingles(F.col("words"))).alias("place", "hash"))
     # A window begins where the item would; one that would leave the text is moved to its edge.
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("n_words") - F.col("size")))
-    starts = stored(places.join(anchors, "hash").select("doc_id", "text_key", "size", start.alias("start")).distinct(), "window-starts")
+    starts = places.join(anchors, "hash").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("size", start.alias("start"))).alias("cuts"))
 
+    # few documents have a window, so texts are fetched again for these rather than carried along
     key = ["doc_id", "text_key"]
-    found = starts.withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "key")
-    windows = texts.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    windows = windows.select(*key, "size", "start", shingles(F.slice("words", F.col("start") + 1, F.col("size"))).alias("window")).distinct()
+    cut = texts.join(stored(starts, "window-starts"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    cut = cut.select(*key, "cuts", words(F.col("text")).alias("words")).select(*key, "words", F.explode("cuts").alias("cut"))
+    windows = cut.select(*key, "cut.*", shingles(F.slice("words", F.col("cut.start") + 1, F.col("cut.size"))).alias("window")).distinct()
     # the same passage in many documents is compared once
     passages = stored(windows.withColumn("passage", F.xxhash64("window")), "windows")
     distinct = passages.groupBy("passage", "size").agg(F.first("window").alias("window")).withColumn("window_print", fingerprint(F.col("window")))

@@ -32,7 +32,7 @@ class TextEncoder:
     encodes whole texts.
     """
 
-    def __init__(self, definition: str, memo_pieces: int = 800_000):
+    def __init__(self, definition: str, memo_pieces: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
