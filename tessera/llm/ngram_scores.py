@@ -59,7 +59,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     """How often each n-gram occurs in all texts of ``docs``: gram, n."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 0, 8_000_000):
+        for batch in text_slices(batches, 0):
             grams, n = np.unique(np.concatenate([g for t in batch.column(0) for g in text_ngrams(t.as_py(), order)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
@@ -73,12 +73,14 @@ class LogFilter:
     bits: np.ndarray
     least: int
 
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        found, alive = np.zeros(grams.size, np.int64), np.arange(grams.size if self.bits.size else 0)
-        while alive.size:
-            word, mask = probes(grams[alive], found[alive] + 1, self.bits.size // (BLOCK_BITS // 64))
-            alive = alive[((self.bits[word] & mask) == mask).all(axis=1)]
-            found[alive] += 1
+    def levels(self, grams: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+        found = np.zeros(grams.size, np.int64)
+        for start in range(0, grams.size if self.bits.size else 0, at_once):
+            alive = np.arange(start, min(start + at_once, grams.size))
+            while alive.size:
+                word, mask = probes(grams[alive], found[alive] + 1, self.bits.size // (BLOCK_BITS // 64))
+                alive = alive[((self.bits[word] & mask) == mask).all(axis=1)]
+                found[alive] += 1
         return found
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
@@ -159,7 +161,7 @@ def build_filter(counts: DataFrame, max_bytes: int, bits_per_entry: int = 12) ->
     return LogFilter(bits[: blocks * BLOCK_BITS // 64], 1 << least)
 
 
-def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes: int = 64 << 20, common_words: int = 1_000_000, share: float = 0.25) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes: int = 32 << 20, common_words: int = 500_000, share: float = 0.25) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) with a model of those where ``training`` is true.
 
     Columns: doc_id, training, n_tokens, n_known (tokens that occur in the
@@ -193,7 +195,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, known_n = shared.value
         task, number = TaskContext.get().partitionId() << 40, 0
-        for batch in text_slices(batches, 2):
+        for batch in text_slices(batches, 2, 2_000_000):
             grams = [text_ngrams(t.as_py(), order) for t in batch.column(2)]
             ends = np.cumsum([g[0].size for g in grams])
             starts = np.concatenate([[0], ends[:-1]])
