@@ -196,8 +196,9 @@ def read_archives(packages: DataFrame, gap: int = 1 << 20) -> DataFrame:
                         rows = [parse_record(data[p["offset"] - first : p["offset"] - first + p["length"]]) for p in group]
                         yield pa.RecordBatch.from_pylist(rows, schema=ARROW_RECORD).select(names)
 
-    # one package a task, so that large ones run side by side
-    return packages.select("path").repartition("path").mapInArrow(read, RECORD_SCHEMA)
+    # Paths are tiny next to what they name, so the number of tasks is set here: one for each package at most.
+    tasks = min(max(packages.count(), 1), 10_000)
+    return packages.select("path").repartition(tasks).mapInArrow(read, RECORD_SCHEMA)
 
 
 ARROW_RECORD = pa.schema(
