@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.pixels import bind
 from tessera.llm.tables import stored, text_key, text_of
 
 SHINGLE = 5
@@ -85,7 +86,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     key = ["doc_id", "text_key"]
     cut = texts.join(stored(starts, "window-starts"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
     cut = cut.select(*key, "cuts", words(F.col("text")).alias("words")).select(*key, "words", F.explode("cuts").alias("cut"))
-    windows = cut.select(*key, "cut.*", shingles(F.slice("words", F.col("cut.start") + 1, F.col("cut.size"))).alias("window")).distinct()
+    windows = cut.select(*key, "cut.*", bind(F.slice("words", F.col("cut.start") + 1, F.col("cut.size")), shingles).alias("window")).distinct()
     # the same passage in many documents is compared once
     passages = stored(windows.withColumn("passage", F.xxhash64("window")), "windows")
     distinct = passages.groupBy("passage", "size").agg(F.first("window").alias("window")).withColumn("window_print", fingerprint(F.col("window")))

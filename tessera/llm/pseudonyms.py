@@ -109,7 +109,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     """
     text, found, new = F.col(text_col), unused_name(docs, "found"), unused_name(docs, "new")
     pieces = F.split(text, ANY, -1)
-    joined = F.array_join(F.flatten(F.transform(pieces, lambda p, i: F.array(p, F.coalesce(F.get(F.col(new), i), F.lit(""))))), "")
+    joined = F.array_join(F.flatten(F.zip_with(pieces, new, lambda p, m: F.array(p, F.coalesce(m, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)).cast("long")
     searched = docs.withColumn(found, F.regexp_extract_all(text_of(text_col), F.lit(ANY), F.lit(0)))
     replaced = searched.withColumn(new, F.transform(found, lambda m: pseudonym(m, key)))

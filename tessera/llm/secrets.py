@@ -8,7 +8,7 @@ every place where the candidate stands.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.matches import matches
@@ -60,13 +60,15 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: Column | No
     by_owner = each.select(F.col("span.hash").alias("hash"), "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count("*").alias("n"))
     spread = by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     known = each.withColumn("hash", F.col("span.hash")).join(spread, "hash")
+    is_base, place = F.col("span.kind") < 3, Window.partitionBy("row")
+    earlier = place.orderBy("span.start", "span.kind").rowsBetween(Window.unboundedPreceding, -1)
+    later = place.orderBy(F.desc("span.start"), F.desc("span.kind")).rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.coalesce(F.max(F.when(is_base, F.col("span.end"))).over(earlier), F.lit(0))
+    starts = F.coalesce(F.min(F.when(is_base, F.col("span.start"))).over(later), F.col("span.end"))
+    known = known.withColumn("ended", ended).withColumn("starts", starts)
+    apart = (F.col("ended") <= F.col("span.start")) & (F.col("starts") >= F.col("span.end"))
     span = F.struct("span.start", "span.kind", "span.end", "span.hash", "owners", "repositories")
-    by_row = known.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("all"))
-
-    base = F.filter("all", lambda s: s["kind"] < 3)
-    apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    spans = F.filter("all", lambda s: (s["kind"] < 3) | ((s["owners"] <= max_owners) & apart(s)))
-    by_row = by_row.select("row", spans.alias("spans"))
+    by_row = known.filter(is_base | (F.col("owners") <= max_owners) & apart).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     empty = F.array().cast(by_row.schema["spans"].dataType)
     result = rows.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", F.coalesce("spans", empty).alias("spans"))
     live = F.size(F.filter("spans", lambda s: s["owners"] <= max_owners)).cast("long")
