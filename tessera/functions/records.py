@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.pixels import bind
 
 MESSAGE_TYPE = "map<string,map<string,double>>"
-#: JSON numbers only: NaN and Infinity literals make a line invalid.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+#: Strict JSON: NaN and Infinity literals and single quotes make a line invalid.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 #: Wire geometry of a record: 3x32x32 planar pixels, then the label.
 WIRE_HEIGHT = 32
 WIRE_WIDTH = 32
@@ -26,8 +26,20 @@ WIRE_KEYS = [f"feature-{k}" for k in range(WIRE_PIXELS)] + ["label"]
 
 
 def parse_message(value: Column) -> Column:
-    """The raw parsed message, or NULL when the line is not a JSON object of objects of numbers or nulls."""
-    return F.from_json(value, MESSAGE_TYPE, JSON_OPTIONS)
+    """The raw parsed message, or NULL when the line is not one JSON object of objects of numbers or nulls.
+
+    A JSON parser stops after the first document it finds. Read as the only
+    element of a list, a line with anything after its message is invalid.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{MESSAGE_TYPE}>", JSON_OPTIONS)
+    closed = F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+
+    def only_message(found: Column) -> Column:
+        message = F.get(found, 0)
+        whole = (F.size(found) == 1) & closed & ~F.exists(F.map_values(message), lambda record: record.isNull())
+        return F.when(whole, message)
+
+    return bind(listed, only_message)
 
 
 def _dedupe(keys: Column, values: Column) -> Column:

@@ -255,6 +255,10 @@ class Compose(Step):
 
     def __init__(self, steps: Iterable[Step | Sequence]):
         self.steps = list(_flatten(steps))
+        # steps of one stage share their draws: two flips would cancel out
+        stages = [(type(step), step.stage) for step in self.steps if isinstance(step, (RandomFlip, ColorShift))]
+        if len(set(stages)) < len(stages):
+            raise ValueError("random steps of the same kind need different stage names")
         floats = False
         for step in self.steps:
             if step.needs_bytes and floats:

@@ -23,8 +23,14 @@ LINE_KEYS = ("origin", "line_no")
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
-    """One row per line: origin, line_no, message (NULL when not a message) and n_records."""
-    message = rec.dedupe_map(rec.parse_message(F.col("value")))
+    """One row per line: origin, line_no, message (NULL when not a message) and n_records.
+
+    A key repeated in the message or in a record keeps its first position and last value.
+    """
+    message = px.bind(
+        rec.dedupe_map(rec.parse_message(F.col("value"))),
+        lambda m: F.transform_values(m, lambda _, record: rec.dedupe_map(record)),
+    )
     parsed = spread(lines).select("origin", "line_no", message.alias("message"))
     return parsed.withColumn("n_records", F.size("message").cast("int")).withColumn(
         "n_records", F.when(F.col("message").isNull(), F.lit(None).cast("int")).otherwise(F.col("n_records"))

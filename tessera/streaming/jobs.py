@@ -227,20 +227,13 @@ def _summary_from_cells(cells: DataFrame, keys) -> DataFrame:
         *keys, "batch_time", "n", "accuracy", "macro_precision", "macro_recall", "f1")
 
 
-def dedupe_log_stream(log: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      watermark: str | None = None) -> StreamingQuery:
+def dedupe_log_stream(log: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append only the first copy of each identical log row.
 
-    Without ``watermark`` the seen-row state is kept for good, so a copy
-    arriving at any later time is still dropped (exact; use the RocksDB state
-    store at scale). With ``watermark`` (a delay on ``logged_at``), state
-    older than the delay is released and the job assumes copies arrive
-    within it.
+    Seen rows are kept for good, so a copy arriving at any later time is still
+    dropped, and a late first copy never is. Use the RocksDB state store at scale.
     """
-    rows = log.select(*LOG_COLUMNS)
-    if watermark:
-        rows = rows.withWatermark("logged_at", watermark)
-    deduped = rows.dropDuplicates(list(LOG_COLUMNS))
+    deduped = log.select(*LOG_COLUMNS).dropDuplicates(list(LOG_COLUMNS))
     writer = deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

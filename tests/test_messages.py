@@ -110,3 +110,17 @@ def test_examples_ids_and_flip(spark, sf001):
     assert ex.where(F.col("example_id") < 0).count() == 0
     line = json.loads(spark.read.parquet(f"{sf001}/message_lines.parquet").orderBy("origin", "line_no").first()["value"])
     assert len(line) >= 1
+
+
+def test_only_whole_messages_are_read(spark):
+    """Lines made up for this test: each breaks one rule of the wire format."""
+    record = '{"a": 1, "b": 2, "a": 9}'
+    lines = ['{"0": %s}' % record, ' {"0": %s} \t' % record, '{"0": %s}{"0": %s}' % (record, record), '{"0": %s} x' % record, '{"0": null}', "{'0': {'a': 1}}",
+             '{"0": {"a": 1}}, {"0": {"a": 1}}', '[{"0": {"a": 1}}]', "", "{}", '{"0": {"a": NaN}}', '{"0": {"a": 1}},', None]
+    table = spark.createDataFrame([("o", i, line) for i, line in enumerate(lines)], "origin string, line_no int, value string")
+    rows = {r["line_no"]: r["message"] for r in msg.parse_messages(table).collect()}
+    assert {i for i, message in rows.items() if message is not None} == {0, 1, 9}
+    entries = msg.explode_records(msg.parse_messages(table)).selectExpr("map_entries(record) as e").collect()
+    assert [[tuple(x) for x in r["e"]] for r in entries] == [[("a", 9.0), ("b", 2.0)]] * 2
+    checked = msg.check_records(table)
+    assert checked.filter("reason = 'bad_json'").count() == len(lines) - 3

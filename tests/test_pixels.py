@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -149,3 +150,9 @@ def test_layout_round_trip(spark, image):
     back = df.select(px.hwc_to_chw(px.chw_to_hwc(F.col("pixels_chw"), F.col("height"), F.col("width")),
                                    F.col("height"), F.col("width")).alias("p")).first()["p"]
     assert back == chw
+
+
+def test_random_steps_need_different_stages():
+    with pytest.raises(ValueError, match="stage names"):
+        im.Compose([im.RandomFlip(), [im.RandomFlip()]])
+    assert len(im.Compose([im.RandomFlip(stage="a"), im.RandomFlip(stage="b"), im.ColorShift((1, 1, 0))]).steps) == 3
