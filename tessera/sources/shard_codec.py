@@ -80,11 +80,12 @@ def decode_shard(content: bytes):
         raise ShardRefused("bad_shape", f"data is not N x {ROW_VALUES} bytes")
     if isinstance(labels, np.ndarray):
         ok = labels.ndim == 1 and np.issubdtype(labels.dtype, np.integer)
-        values = labels.astype(np.int64) if ok else None
     else:
         ok = isinstance(labels, (list, tuple)) and all(
             isinstance(v, int) and not isinstance(v, bool) for v in labels)
-        values = np.asarray(labels, dtype=np.int64) if ok else None
+    if ok and not all(-(2**31) <= int(v) < 2**31 for v in labels):
+        raise ShardRefused("label_count", "a label doesn't fit in 32 bits")
+    values = np.asarray(labels, dtype=np.int64) if ok else None
     if not ok or len(values) != data.shape[0]:
         raise ShardRefused("label_count", f"{0 if values is None else len(values)} labels for {data.shape[0]} rows")
     return data, values

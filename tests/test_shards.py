@@ -13,6 +13,7 @@ from tessera.functions import pixels as px
 from tessera.operators import batching as b
 from tessera.plans import shards as plans
 from tessera.sources import messages as msg
+from tessera.sources import shard_codec
 from tessera.sources import shards as sh
 from tests.conftest import assert_same
 
@@ -129,3 +130,12 @@ def test_export_replays_passes(spark, sf001, tmp_path):
     assert per_epoch[0] == per_epoch[1] > 0
     text = spark.read.text(str(tmp_path / "export" / "lines"))
     assert text.count() == 2 * per_epoch[0]
+
+
+@pytest.mark.parametrize("label", [2**70, 2**40, 2**31, -(2**31) - 1])
+def test_oversized_labels_refuse_the_shard(label):
+    # a shard made up for this test, with one label that no class can have
+    content = pickle.dumps({b"data": np.zeros((2, 3072), np.uint8), b"labels": [3, label]}, protocol=4)
+    with pytest.raises(shard_codec.ShardRefused) as refused:
+        shard_codec.decode_shard(content)
+    assert refused.value.reason == "label_count"
