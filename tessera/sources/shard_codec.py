@@ -3,8 +3,8 @@
 A shard is a pickled dict with byte-string keys ``data`` (N x 3072 unsigned
 bytes, one planar 32x32 image per row) and ``labels`` (N integers).
 Unpickling can run arbitrary code, so the unpickler here resolves only the
-globals needed to rebuild an unsigned-byte NumPy array; any other global
-stops it before anything is called.
+globals needed to rebuild an unsigned-byte NumPy array, as pickle protocols 0
+to 5 name them; any other global stops it before anything is called.
 """
 
 from __future__ import annotations
@@ -15,15 +15,6 @@ import pickle
 #: Values per image row of a shard (3 x 32 x 32, planar).
 ROW_VALUES = 3072
 
-#: Globals a shard may name: NumPy's array rebuild helpers.
-ALLOWED_GLOBALS = {
-    ("numpy._core.multiarray", "_reconstruct"),
-    ("numpy.core.multiarray", "_reconstruct"),
-    ("numpy", "ndarray"),
-    ("numpy", "dtype"),
-}
-
-
 class ShardRefused(Exception):
     """A shard that cannot be ingested; ``reason`` says why."""
 
@@ -41,21 +32,45 @@ def _byte_dtype(spec, *args):
     return dt
 
 
+def _latin1_bytes(text="", encoding="latin1"):
+    """Bytes as protocol 2 writes them: text with one character for each byte."""
+    if encoding != "latin1" or not isinstance(text, str):
+        raise ShardRefused("forbidden_global", f"encoding as {encoding!r}")
+    return text.encode("latin1")
+
+
+def _array_of_buffer(buffer, dtype, shape, order):
+    """A byte array as protocol 5 writes it."""
+    import numpy as np
+
+    return np.frombuffer(buffer, dtype=dtype).reshape(shape, order=order)
+
+
+def _empty_array(kind, shape, typecode):
+    """The array that protocols 2 to 4 fill with its saved state."""
+    import numpy as np
+
+    return np.ndarray.__new__(np.ndarray, shape, "u1")
+
+
+#: The only globals a shard may name, with what stands in for each.
+ALLOWED_GLOBALS = {
+    ("numpy", "ndarray"): None,
+    ("numpy", "dtype"): _byte_dtype,
+    ("numpy._core.multiarray", "_reconstruct"): _empty_array,
+    ("numpy.core.multiarray", "_reconstruct"): _empty_array,
+    ("numpy._core.numeric", "_frombuffer"): _array_of_buffer,
+    ("numpy.core.numeric", "_frombuffer"): _array_of_buffer,
+    ("_codecs", "encode"): _latin1_bytes,
+    ("__builtin__", "bytes"): _latin1_bytes,
+}
+
+
 class _SafeUnpickler(pickle.Unpickler):
     def find_class(self, module, name):
         if (module, name) not in ALLOWED_GLOBALS:
             raise ShardRefused("forbidden_global", f"{module}.{name}")
-        if name == "dtype":
-            return _byte_dtype
-        if name == "ndarray":
-            import numpy as np
-
-            return np.ndarray
-        try:
-            from numpy._core import multiarray
-        except ImportError:
-            from numpy.core import multiarray
-        return multiarray._reconstruct
+        return ALLOWED_GLOBALS[module, name]
 
 
 def decode_shard(content: bytes):
