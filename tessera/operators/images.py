@@ -250,6 +250,18 @@ class Resize(Step):
         return resize_bilinear(images, self.width, self.height)
 
 
+class Custom(Step):
+    """A user's own function of one H x W x 3 array, as in :func:`custom_transform`."""
+
+    makes_floats = True
+
+    def __init__(self, fn: Callable):
+        self.fn = fn
+
+    def apply(self, images, seed, epoch):
+        return custom_transform(images, self.fn, [c for c in images.columns if c not in ("height", "width", "pixels")])
+
+
 class Compose(Step):
     """Steps applied left to right; nested compositions flatten and an empty list is the identity."""
 
@@ -281,12 +293,17 @@ def _flatten(steps) -> Iterable[Step]:
             yield from _flatten(step)
         elif isinstance(step, Step):
             yield step
+        elif callable(step):
+            yield Custom(step)
         else:
             raise TypeError(f"not an image step: {step!r}")
 
 
 def compose(images: DataFrame, steps: Iterable[Step | Sequence], seed: int = DEFAULT_SEED, epoch: int | Column = 0) -> DataFrame:
-    """Apply ``steps`` left to right over an image table; output pixels are doubles."""
+    """Apply ``steps`` left to right over an image table; output pixels are doubles.
+
+    A step is one of the classes above, a user's own function of an image, or a list of steps.
+    """
     out = Compose(steps).apply(images, seed, epoch)
     return out.withColumn("pixels", F.col("pixels").cast("array<double>"))
 

@@ -1,7 +1,7 @@
 """Fitting, saving, loading and scoring the project's three classifier families with MLlib.
 
 Labels may be any integers (-1 included). They are indexed to 0..K-1 in
-sorted text order before fitting, and the fitted model is saved as a
+ascending order before fitting, and the fitted model is saved as a
 ``PipelineModel`` of the classifier followed by an ``IndexToString`` stage
 that holds the class list, so predictions map back to the original labels
 and are always one of the training classes.
@@ -20,9 +20,9 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -34,16 +34,16 @@ SEED = 42
 MAX_DEPTH = 30
 FOREST_TREES = 200
 LOGISTIC_C = 1.0
-LOGISTIC_MAX_ITER = 1000
-#: Convergence tolerance for fits that report predictions and metrics.
-LOGISTIC_TOL = 1e-6
-#: Tolerance and iteration budget for fits whose coefficients are the result:
-#: intercepts absorb sums over thousands of unscaled features and converge last.
-LOGISTIC_PRECISE_TOL = 1e-12
-LOGISTIC_PRECISE_MAX_ITER = 5000
+#: Intercepts absorb sums over thousands of unscaled features and converge last, hence the small tolerance.
+LOGISTIC_TOL = 1e-12
+#: A fit that needs more iterations fails instead of returning an unfinished model.
+LOGISTIC_MAX_ITER = 10000
 
-#: Rows per partition for fitting: about 100 MB of 3072-value double vectors.
-FIT_ROWS_PER_PARTITION = 4096
+#: Rows per partition for fitting: about 6 MB of 3072-value double vectors.
+FIT_ROWS_PER_PARTITION = 256
+
+#: Columns of a score report.
+SCORE_SCHEMA = "model string, n bigint, accuracy double, macro_precision double, macro_recall double, f1 double"
 
 _INDEX = "label_index"
 _PREDICTED = "predicted_label"
@@ -69,29 +69,42 @@ def estimator(name: str, n_rows: int, **overrides):
     raise ValueError(f"unknown model {name!r}; choose one of {MODEL_NAMES}")
 
 
-def fit(frame: DataFrame, name: str = "rf", **overrides) -> PipelineModel:
-    """Fit family ``name`` on (features, label) rows; returns a model that predicts original labels.
+def model_name(model: str | Estimator) -> str:
+    """The name reports give a model: its family, or the class of a user's own classifier."""
+    return model if isinstance(model, str) else type(model).__name__
+
+
+def fit(frame: DataFrame, model: str | Estimator = "rf", rows_per_partition: int = FIT_ROWS_PER_PARTITION,
+        **overrides) -> PipelineModel:
+    """Fit a classifier on (features, label) rows; returns a model that predicts original labels.
 
-    The frame is persisted for the fit and released afterwards.
+    ``model`` is a family name or any classifier with MLlib's ``featuresCol``,
+    ``labelCol`` and ``predictionCol`` parameters; the first two are set here.
+    The rows are dealt evenly over partitions of ``rows_per_partition``, so
+    a fit doesn't depend on the size of the cluster.
     """
     labelled = frame.select("features", "label").where(F.col("label").isNotNull())
-    n_rows = labelled.count()
-    if n_rows == 0:
-        raise ValueError("no labelled rows to fit on")
-    # Logistic regression runs one light job per iteration, so partitions are
-    # sized to the data and a small batch does not pay for idle tasks each
-    # time. Tree fits do heavy work per pass and keep every core busy.
-    parts = max(1, -(-n_rows // FIT_ROWS_PER_PARTITION))
-    if name != "lr":
-        parts = max(parts, frame.sparkSession.sparkContext.defaultParallelism)
-    rows = labelled.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    if not frame.is_cached:
+        labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        indexer = StringIndexer(inputCol="label", outputCol=_INDEX, stringOrderType="alphabetAsc").fit(rows)
-        classifier = estimator(name, n_rows, **overrides).fit(indexer.transform(rows))
+        n_rows = labelled.count()
+        if n_rows == 0:
+            raise ValueError("no labelled rows to fit on")
+        found = sorted(row["label"] for row in labelled.select("label").distinct().collect())
+        indexer = StringIndexerModel.from_labels([str(label) for label in found], inputCol="label", outputCol=_INDEX)
+        if isinstance(model, str):
+            classifier = estimator(model, n_rows, **overrides)
+        else:
+            classifier = model.copy({model.featuresCol: "features", model.labelCol: _INDEX})
+        rows = labelled.repartition(-(-n_rows // rows_per_partition))
+        fitted = classifier.fit(indexer.transform(rows))
     finally:
-        rows.unpersist()
-    back = IndexToString(inputCol="prediction", outputCol=_PREDICTED, labels=list(indexer.labels))
-    return PipelineModel(stages=[classifier, back])
+        if not frame.is_cached:
+            labelled.unpersist()
+    if isinstance(classifier, LogisticRegression) and fitted.summary.totalIterations >= classifier.getMaxIter():
+        raise RuntimeError(f"logistic regression did not converge in {classifier.getMaxIter()} iterations")
+    back = IndexToString(inputCol=classifier.getPredictionCol(), outputCol=_PREDICTED, labels=indexer.labels)
+    return PipelineModel(stages=[fitted, back])
 
 
 def classes(model: PipelineModel) -> list[int]:
@@ -120,11 +133,19 @@ def score(predictions: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("model"), "n", "accuracy", "macro_precision", "macro_recall", "f1")
 
 
-def train_and_score(frame: DataFrame, name: str = "rf", **overrides) -> tuple[PipelineModel, DataFrame]:
-    """Fit on ``frame`` and score the same rows, as the streaming trainer does (training metrics)."""
+def train_and_score(frame: DataFrame, model: str | Estimator = "rf", **overrides) -> tuple[PipelineModel, DataFrame]:
+    """Fit on ``frame`` and score the same rows, as the streaming trainer does (training metrics).
+
+    The metrics are one row, computed here so that the cached rows can be released.
+    """
     rows = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit(rows, name, **overrides)
-    return model, score(predict(model, rows), name)
+    try:
+        fitted = fit(rows, model, **overrides)
+        scores = score(predict(fitted, rows), model_name(model))
+        report = frame.sparkSession.createDataFrame(scores.collect(), SCORE_SCHEMA)
+    finally:
+        rows.unpersist()
+    return fitted, report
 
 
 def logistic_weights(model: PipelineModel) -> DataFrame:

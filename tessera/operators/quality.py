@@ -2,20 +2,20 @@
 
 Pixel statistics are pre-aggregated per image (sums per channel, or a
 value histogram combined map-side) so that no job shuffles individual pixel
-values. Content comparisons shuffle a 64-bit hash of each image and compare
-full pixel arrays only among rows whose hashes collide.
+values. Content comparisons shuffle a SHA-256 digest of each image, and label
+checks only ids and labels.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import pixels as px
 from tessera.functions.draws import keyed_uniform
-from tessera.operators.images import DEFAULT_SEED, chw_has_no_null, chw_is_complete, clean_split, valid_images
+from tessera.operators.images import DEFAULT_SEED, chw_has_no_null, chw_is_complete, clean_split
 
 SPLITS = ("train", "test")
 
@@ -25,17 +25,23 @@ PROBLEMS = (
 )
 
 
-def image_problems(records: DataFrame) -> DataFrame:
-    """Every row with ``problems``: the sorted names of what is wrong with it (empty when nothing is)."""
+def conflicting_ids(records: DataFrame) -> DataFrame:
+    """The image_ids that carry two different labels."""
+    labels = records.groupBy("image_id").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return labels.where(F.col("low") != F.col("high")).select("image_id")
+
+
+def image_problems(records: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
+    """Every row with ``problems``: the sorted names of what is wrong with it (empty when nothing is).
+
+    Each row's own problems are found before the join with ``conflicts`` (by
+    default worked out from ``records``), so a result without pixels shuffles none.
+    """
     chw = F.col("pixels_chw")
     h, w = F.col("height"), F.col("width")
-    labels = records.where(F.col("label").isNotNull()).groupBy("image_id").agg(
-        F.countDistinct("label").alias("_labels")
-    )
     split = clean_split(F.col("split"))
     checks = {
         "bad_split": split.isNull() | ~split.isin(*SPLITS),
-        "conflicting_label": F.coalesce(F.col("_labels") > 1, F.lit(False)),
         "negative_label": F.coalesce(F.col("label") < 0, F.lit(False)),
         "null_label": F.col("label").isNull(),
         "null_pixels": chw.isNull(),
@@ -43,12 +49,18 @@ def image_problems(records: DataFrame) -> DataFrame:
         "out_of_range": F.coalesce(F.exists(chw, lambda v: F.coalesce((v < 0) | (v > 255), F.lit(False))), F.lit(False)),
         "wrong_length": chw.isNotNull() & (F.size(chw) != 3 * h * w),
     }
-    found = F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())])
-    return (
-        records.join(labels, "image_id", "left")
-        .withColumn("problems", F.filter(found, lambda p: p.isNotNull()))
-        .drop("_labels")
-    )
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
+    conflicts = conflicting_ids(records) if conflicts is None else conflicts
+    joined = records.withColumn("problems", found).join(
+        conflicts.withColumn("_conflict", F.lit(True)), "image_id", "left")
+    with_conflict = F.array_sort(F.array_append("problems", F.lit("conflicting_label")))
+    return joined.withColumn(
+        "problems", F.when(F.col("_conflict"), with_conflict).otherwise(F.col("problems"))).drop("_conflict")
+
+
+def is_clean(problems) -> Column:
+    """Fit for training: no problem other than out_of_range, which wrapping fixes."""
+    return F.size(F.array_remove(problems, "out_of_range")) == 0
 
 
 def validate_images(records: DataFrame) -> DataFrame:
@@ -59,10 +71,8 @@ def validate_images(records: DataFrame) -> DataFrame:
 def split_clean_and_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows fit for training (no problem other than out_of_range, which wrapping fixes) and the rest with problems."""
     checked = image_problems(records)
-    blocking = F.filter(F.col("problems"), lambda p: p != F.lit("out_of_range"))
-    clean = checked.where(F.size(blocking) == 0).drop("problems")
-    quarantine = checked.where(F.size(blocking) > 0)
-    return clean, quarantine
+    clean = is_clean(F.col("problems"))
+    return checked.where(clean).drop("problems"), checked.where(~clean)
 
 
 def source_quality(records: DataFrame) -> DataFrame:
@@ -180,9 +190,12 @@ def channel_quantiles(records: DataFrame, probabilities: Sequence[float] = (0.01
     return cum.groupBy("split", "channel").agg(*aggs)
 
 
-def content_hash(images: DataFrame) -> DataFrame:
-    """Adds ``content_hash``: a 64-bit hash of geometry and pixels, used to route equal images together."""
-    return images.withColumn("content_hash", F.xxhash64("height", "width", "pixels"))
+def content_digests(records: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """(image_id, label, digest) of valid images; equal digests mean equal geometry and pixels."""
+    chw, h, w = F.col("pixels_chw"), F.col("height"), F.col("width")
+    content = F.concat_ws(",", h.cast("string"), w.cast("string"), px.wrap_uint8(chw).cast("array<string>"))
+    return records.where(chw_is_complete(chw, h, w) & chw_has_no_null(chw)).select(
+        "image_id", "label", *keep, F.sha2(content, 256).alias("digest"))
 
 
 def approx_distinct_images(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -196,37 +209,26 @@ def approx_distinct_images(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def duplicate_images(records: DataFrame) -> DataFrame:
-    """Sets of two or more rows with identical height, width and pixels.
-
-    Rows are first grouped by hash (a narrow shuffle of ids and labels); only
-    rows in colliding hash groups are then grouped by their full content, so
-    the result is exact.
-    """
-    hashed = content_hash(valid_images(records))
-    crowded = hashed.groupBy("content_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
-    candidates = hashed.join(crowded.select("content_hash"), "content_hash", "left_semi")
-    sets = candidates.groupBy("content_hash", "height", "width", "pixels").agg(
+    """Sets of two or more rows with identical height, width and pixels."""
+    sets = content_digests(records).groupBy("digest").agg(
         F.min("image_id").alias("first_id"),
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_set("image_id")).alias("image_ids"),
         F.array_sort(F.collect_set("label")).alias("labels"),
     )
-    return sets.where(F.col("n_rows") > 1).select("first_id", "n_rows", "image_ids", "labels")
+    return sets.where(F.col("n_rows") > 1).drop("digest")
 
 
 def train_test_leakage(records: DataFrame) -> DataFrame:
     """Test rows whose exact content also appears among train rows, with the matching train ids and labels."""
-    imgs = content_hash(valid_images(records, keep=[clean_split(F.col("split")).alias("split")]))
-    train = imgs.where(F.col("split") == "train")
-    test = imgs.where(F.col("split") == "test")
-    train_hits = train.join(test.select("content_hash").distinct(), "content_hash", "left_semi")
-    train_sets = train_hits.groupBy("content_hash", "height", "width", "pixels").agg(
+    images = content_digests(records, keep=[clean_split(F.col("split")).alias("split")])
+    train = images.where(F.col("split") == "train")
+    test = images.where(F.col("split") == "test")
+    train_sets = train.join(test, "digest", "left_semi").groupBy("digest").agg(
         F.array_sort(F.collect_set("image_id")).alias("train_ids"),
         F.array_sort(F.collect_set("label")).alias("train_labels"),
     )
-    return test.join(train_sets, ["content_hash", "height", "width", "pixels"]).select(
-        "image_id", "label", "train_ids", "train_labels"
-    )
+    return test.join(train_sets, "digest").select("image_id", "label", "train_ids", "train_labels")
 
 
 def keyed_holdout(records: DataFrame, fraction: float = 0.2, seed: int = DEFAULT_SEED, epoch: int = 0) -> DataFrame:

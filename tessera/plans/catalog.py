@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import images as im
 from tessera.operators import quality as q
 from tessera.session import work_path
-from tessera.sources.tables import IMAGE_RECORDS, read_table, spread
+from tessera.sources.tables import IMAGE_RECORDS, read_table, read_written
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, IMAGE_RECORDS))
+    return read_table(spark, folder, IMAGE_RECORDS)
 
 
 def _images(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +112,19 @@ def holdout_assignment(spark: SparkSession, folder: str, fraction: float = 0.2)
 
 
 def image_problems(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rows with problems, listed; the clean rows and the quarantined rows are written as two tables."""
+    """Rows with problems, listed; every row is written to the clean or the quarantine table with its problems.
+
+    The tables are ``<out>/images/table=clean`` and ``<out>/images/table=quarantine``. The ids
+    with conflicting labels are stored first: their known size decides whether they are broadcast.
+    """
     records = _records(spark, folder)
     out = out or work_path(spark, "validate_images")
-    clean, quarantine = q.split_clean_and_quarantine(records)
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return q.validate_images(records)
+    q.conflicting_ids(records).write.mode("overwrite").parquet(f"{out}/conflicting_ids")
+    checked = q.image_problems(records, spark.read.parquet(f"{out}/conflicting_ids"))
+    tables = checked.withColumn("table", F.when(q.is_clean(F.col("problems")), "clean").otherwise("quarantine"))
+    tables.write.mode("overwrite").partitionBy("table").parquet(f"{out}/images")
+    written = read_written(spark, f"{out}/images", tables.schema)
+    return written.where(F.size("problems") > 0).select("image_id", "problems")
 
 
 def channel_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,4 +169,4 @@ def distinct_image_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_sample(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """A random sample keeping about ``fraction`` of every class of the training rows."""
-    return q.sample_rows(im.training_frame(_records(spark, folder)), fraction)
+    return im.training_frame(q.sample_rows(_records(spark, folder), fraction))

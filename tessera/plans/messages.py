@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from urllib.parse import quote
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -13,7 +17,7 @@ from tessera.operators import images as im
 from tessera.operators import models as md
 from tessera.session import work_path
 from tessera.sources import messages as msg
-from tessera.sources.tables import MESSAGE_LINES, read_table
+from tessera.sources.tables import MESSAGE_LINES, read_table, read_written
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,13 +40,16 @@ def record_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Accepted records as 32x32 HWC images; rejected lines and records are written to a quarantine table."""
+    """Accepted records as 32x32 HWC images; rejected lines and records go to a quarantine table.
+
+    The tables are ``<out>/records/table=images`` and ``<out>/records/table=rejects``.
+    """
     out = out or work_path(spark, "decode_messages")
-    checked = msg.check_records(_lines(spark, folder))
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    msg.rejected(stored).write.mode("overwrite").parquet(f"{out}/rejects")
-    return msg.accepted_images(stored)
+    decoded = msg.decoded_records(msg.check_records(_lines(spark, folder)))
+    tables = decoded.withColumn("table", F.when(F.col("reason").isNull(), "images").otherwise("rejects"))
+    tables.write.mode("overwrite").partitionBy("table").parquet(f"{out}/records")
+    return read_written(spark, f"{out}/records", tables.schema).where(F.col("table") == "images").select(
+        "origin", "line_no", "record_pos", "label", "height", "width", "pixels")
 
 
 def rejected_messages(spark: SparkSession, folder: str, key_check: bool = False) -> DataFrame:
@@ -55,16 +62,22 @@ def file_volume(spark: SparkSession, folder: str) -> DataFrame:
     return msg.message_volume(_lines(spark, folder))
 
 
-def examples(lines: DataFrame, seed: int = im.DEFAULT_SEED) -> DataFrame:
-    """Accepted records as training examples: stable example_id, default flip and normalisation, vector features.
+def checked_examples(checked: DataFrame, steps: Iterable | None = None, seed: int = im.DEFAULT_SEED) -> DataFrame:
+    """Accepted records of ``check_records`` as training examples: stable example_id, augmented, vector features.
 
-    Stateless, so it serves tables and streams alike.
+    ``steps`` are image steps and user functions applied in order; by default
+    the standard flip and normalisation. Stateless, so it serves tables and streams alike.
     """
-    checked = msg.check_records(lines)
     images = msg.accepted_images(checked, keep=("line_md5",)).withColumn(
-        "example_id", record_id(F.col("origin"), F.col("line_md5"), F.col("record_pos"))).drop("line_md5")
-    augmented = im.default_augment(images.withColumn("image_id", F.col("example_id")), seed=seed)
-    return im.to_feature_vector(augmented).select("origin", "line_no", "record_pos", "example_id", "label", "features")
+        "image_id", record_id(F.col("origin"), F.col("line_md5"), F.col("record_pos"))).drop("line_md5")
+    augmented = im.default_augment(images, seed=seed) if steps is None else im.compose(images, steps, seed)
+    return im.to_feature_vector(augmented).select(
+        "origin", "line_no", "record_pos", F.col("image_id").alias("example_id"), "label", "features")
+
+
+def examples(lines: DataFrame, steps: Iterable | None = None, seed: int = im.DEFAULT_SEED) -> DataFrame:
+    """Training examples from message lines (see :func:`checked_examples`)."""
+    return checked_examples(msg.check_records(lines), steps, seed)
 
 
 def message_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,45 +85,42 @@ def message_examples(spark: SparkSession, folder: str) -> DataFrame:
     return examples(_lines(spark, folder))
 
 
-def train_on_all_messages(spark: SparkSession, folder: str, name: str = "lr", out: str | None = None) -> DataFrame:
-    """Decode all lines, augment, fit ``name`` and report training metrics; rejects are quarantined."""
+def train_on_all_messages(spark: SparkSession, folder: str, model: str | Estimator = "lr",
+                          steps: Iterable | None = None, out: str | None = None) -> DataFrame:
+    """Decode all lines, augment, fit ``model`` and report training metrics; rejects are quarantined."""
     out = out or work_path(spark, "train_on_messages")
-    lines = _lines(spark, folder)
-    msg.message_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    frame = examples(lines).withColumnRenamed("example_id", "image_id")
-    model, scores = md.train_and_score(frame, name)
-    md.save(model, f"{out}/model")
+    checked = msg.check_records(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        msg.rejected(checked).write.mode("overwrite").parquet(f"{out}/rejects")
+        frame = checked_examples(checked, steps).withColumnRenamed("example_id", "image_id")
+        fitted, scores = md.train_and_score(frame, model)
+    finally:
+        checked.unpersist()
+    md.save(fitted, f"{out}/model")
     return scores
 
 
-def refit_per_file(spark: SparkSession, folder: str, name: str = "rf", out: str | None = None,
-                   parallel: int = 4) -> DataFrame:
+def refit_per_file(spark: SparkSession, folder: str, model: str | Estimator = "rf", steps: Iterable | None = None,
+                   out: str | None = None, parallel: int = 4) -> DataFrame:
     """A fresh model per landed file, fitted and scored on that file's records alone.
 
     Each file's fit is an independent MLlib job; up to ``parallel`` run at
-    once. Files without accepted records get no fit and no row. Each model is
-    saved under its origin.
+    once. Files without accepted records get no fit and no row. A file's model
+    and scores are saved under its URL-encoded origin as soon as it is done.
     """
     out = out or work_path(spark, "per_batch_refit")
-    frame = examples(_lines(spark, folder)).withColumnRenamed("example_id", "image_id")
+    frame = examples(_lines(spark, folder), steps).withColumnRenamed("example_id", "image_id")
     frame.write.mode("overwrite").partitionBy("origin").parquet(f"{out}/examples")
-    stored = spark.read.parquet(f"{out}/examples")
-    origins = [r["origin"] for r in stored.select("origin").distinct().collect()]
-
-    def one(origin: str):
-        rows = stored.where(F.col("origin") == origin).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            model, scores = md.train_and_score(rows, name)
-            md.save(model, f"{out}/models/{_safe(origin)}")
-            return [(origin,) + tuple(r) for r in scores.collect()]
-        finally:
-            rows.unpersist()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = [row for rows in pool.map(one, origins) for row in rows]
-    schema = "origin string, model string, n bigint, accuracy double, macro_precision double, macro_recall double, f1 double"
-    return spark.createDataFrame(results, schema)
-
-
-def _safe(origin: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in origin)
+    stored = read_written(spark, f"{out}/examples", frame.schema)
+
+    def one(origin: str) -> None:
+        fitted, scores = md.train_and_score(stored.where(F.col("origin") == origin), model)
+        name = quote(origin, safe="")
+        md.save(fitted, f"{out}/models/{name}")
+        scores.select(F.lit(origin).alias("origin"), "*").write.mode("overwrite").parquet(f"{out}/reports/{name}")
+
+    names = (row["origin"] for row in stored.select("origin").distinct().toLocalIterator())
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        while some := list(islice(names, parallel)):
+            list(pool.map(one, some))
+    return read_written(spark, f"{out}/reports/*", "origin string, " + md.SCORE_SCHEMA)

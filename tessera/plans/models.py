@@ -17,11 +17,11 @@ from tessera.operators import images as im
 from tessera.operators import metrics
 from tessera.operators import models as md
 from tessera.session import work_path
-from tessera.sources.tables import IMAGE_RECORDS, read_table, spread
+from tessera.sources.tables import IMAGE_RECORDS, read_table
 
 
 def _frame(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    return im.training_frame(spread(read_table(spark, folder, IMAGE_RECORDS)), split)
+    return im.training_frame(read_table(spark, folder, IMAGE_RECORDS), split)
 
 
 def fit_and_save(spark: SparkSession, folder: str, name: str, out: str | None = None, **overrides) -> str:
@@ -49,7 +49,7 @@ def decision_tree_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the L2 multinomial logistic regression (saved) and report (class, feature, weight)."""
-    path = fit_and_save(spark, folder, "lr", tol=md.LOGISTIC_PRECISE_TOL, maxIter=md.LOGISTIC_PRECISE_MAX_ITER)
+    path = fit_and_save(spark, folder, "lr")
     return md.logistic_weights(md.load(path))
 
 
@@ -57,7 +57,7 @@ def saved_model_predictions(spark: SparkSession, folder: str, name: str = "lr",
                             model_path: str | None = None) -> DataFrame:
     """Predictions of a saved model (fitted now when no path is given) for one split; labels may be NULL."""
     path = model_path or fit_and_save(spark, folder, name)
-    rows = spread(read_table(spark, folder, IMAGE_RECORDS))
+    rows = read_table(spark, folder, IMAGE_RECORDS)
     rows = rows.where(im.clean_split(F.col("split")) == split).where(
         (F.col("height") == im.MODEL_HEIGHT) & (F.col("width") == im.MODEL_WIDTH))
     frame = im.to_feature_vector(im.default_augment(im.valid_images(rows))).select("image_id", "label", "features")
@@ -72,12 +72,16 @@ def training_metrics(spark: SparkSession, folder: str, name: str = "rf") -> Data
 
 def holdout_evaluation(spark: SparkSession, folder: str, name: str = "lr", model_path: str | None = None,
                        out: str | None = None) -> DataFrame:
-    """Score the held-out split with a saved model (no refit); the confusion matrix is written beside it."""
+    """Score the held-out split with a saved model (no refit); writes the scores and the confusion matrix."""
     path = model_path or fit_and_save(spark, folder, name)
     out = out or work_path(spark, f"evaluate-{name}")
     scored = md.predict(md.load(path), _frame(spark, folder, "test")).persist(StorageLevel.MEMORY_AND_DISK)
-    metrics.confusion_matrix(scored, keys=()).write.mode("overwrite").parquet(f"{out}/confusion")
-    return md.score(scored, name)
+    try:
+        metrics.confusion_matrix(scored, keys=()).write.mode("overwrite").parquet(f"{out}/confusion")
+        md.score(scored, name).write.mode("overwrite").parquet(f"{out}/scores")
+    finally:
+        scored.unpersist()
+    return spark.read.parquet(f"{out}/scores")
 
 
 def compare_models(spark: SparkSession, folder: str, names=md.MODEL_NAMES) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.storagelevel import StorageLevel
 from tessera.operators import batching as b
 from tessera.session import work_path
 from tessera.sources import shards as sh
-from tessera.sources.tables import SHARD_FILES, read_table, spread
+from tessera.sources.tables import SHARD_FILES, read_table, read_written
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, SHARD_FILES))
+    return read_table(spark, folder, SHARD_FILES)
 
 
 def split_listing(spark: SparkSession, folder: str, split: str = "train") -> DataFrame:
@@ -34,7 +34,7 @@ def ingested_images(spark: SparkSession, folder: str, out: str | None = None) ->
                          f"{out}/rejects")
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{out}/images").select("folder", "shard", "split", "row_idx", "label", "pixels_chw")
+    return read_written(spark, f"{out}/images", images.schema)
 
 
 def refused_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions import pixels as px
 from tessera.functions import records as rec
-from tessera.sources.tables import spread
 
 LINE_KEYS = ("origin", "line_no")
+#: Field names of the entries of a parsed message.
+ENTRY_KEY, ENTRY_RECORD = "key", "value"
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def parse_messages(lines: DataFrame) -> DataFrame:
         rec.dedupe_map(rec.parse_message(F.col("value"))),
         lambda m: F.transform_values(m, lambda _, record: rec.dedupe_map(record)),
     )
-    parsed = spread(lines).select("origin", "line_no", message.alias("message"))
+    parsed = lines.select("origin", "line_no", message.alias("message"))
     return parsed.withColumn("n_records", F.size("message").cast("int")).withColumn(
         "n_records", F.when(F.col("message").isNull(), F.lit(None).cast("int")).otherwise(F.col("n_records"))
     )
@@ -61,38 +62,40 @@ def check_records(lines: DataFrame, key_check: bool = False, keep: tuple[str, ..
     Lines that are not messages come out once with ``record_pos`` NULL and
     reason 'bad_json'; '{}' lines give no rows. ``value`` (the whole line) is
     kept on rejected rows only; ``line_md5`` identifies the line everywhere.
+    Each line is parsed once: a bad line stands as one entry without a record.
     """
-    message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    parsed = spread(lines).select(
-        *LINE_KEYS, "value", F.md5("value").alias("line_md5"), *keep, message.alias("message"))
-    bad = parsed.where(F.col("message").isNull()).select(
-        *LINE_KEYS, "value", "line_md5", *keep,
-        F.lit(None).cast("int").alias("record_pos"),
-        F.lit(None).cast("array<double>").alias("values"),
-        F.lit("bad_json").alias("reason"),
+    bad_line = F.array(F.struct(
+        F.lit(None).cast("string").alias(ENTRY_KEY), F.lit(None).cast("map<string,double>").alias(ENTRY_RECORD)))
+    entries = px.bind(
+        rec.dedupe_map(rec.parse_message(F.col("value"))),
+        lambda message: F.when(message.isNull(), bad_line).otherwise(F.map_entries(message)),
     )
-    records = explode_records(parsed.where(F.col("message").isNotNull()), ("value", "line_md5", *keep))
+    # an inner explode would make Spark parse each line once more to filter empty messages
+    records = lines.select(
+        *LINE_KEYS, "value", F.md5("value").alias("line_md5"), *keep, F.explode_outer(entries).alias("_entry")
+    ).where(F.col("_entry").isNotNull())
+
     def assess(record):
         def with_reason(values):
             keys = rec.record_keys(record) if key_check else None
-            return F.struct(values.alias("values"), rec.reject_reason(values, keys).alias("reason"))
+            reason = F.when(record.isNull(), F.lit("bad_json")).otherwise(rec.reject_reason(values, keys))
+            return F.struct(values.alias("values"), reason.alias("reason"))
 
         return px.bind(rec.record_values(record), with_reason)
 
-    checked = records.select(
-        *LINE_KEYS, "value", "line_md5", *keep, "record_pos", px.bind(F.col("record"), assess).alias("_v")
+    return records.select(
+        *LINE_KEYS, "value", "line_md5", *keep, F.col("_entry")[ENTRY_KEY].try_cast("int").alias("record_pos"),
+        px.bind(F.col("_entry")[ENTRY_RECORD], assess).alias("_v"),
     ).select(
         *LINE_KEYS,
         # the whole line is kept only where a reject must show it
         F.when(F.col("_v.reason").isNotNull(), F.col("value")).alias("value"),
         "line_md5", *keep, "record_pos", "_v.values", "_v.reason",
     )
-    return checked.unionByName(bad)
 
 
-def accepted_images(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted records as 32x32 images in HWC order."""
-    ok = checked.where(F.col("reason").isNull())
+def decoded_records(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Checked records with their label and 32x32 HWC pixels in place of their values; both NULL on rejects."""
     h, w = F.lit(rec.WIRE_HEIGHT), F.lit(rec.WIRE_WIDTH)
 
     def image(values):
@@ -101,8 +104,16 @@ def accepted_images(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
             px.chw_to_hwc(rec.planar_pixels(values), h, w).alias("pixels"),
         )
 
-    return ok.select(*LINE_KEYS, "record_pos", *keep, px.bind(F.col("values"), image).alias("_img")).select(
-        *LINE_KEYS, "record_pos", *keep, "_img.label", h.alias("height"), w.alias("width"), "_img.pixels")
+    decoded = F.when(F.col("reason").isNull(), px.bind(F.col("values"), image))
+    return checked.select(*LINE_KEYS, "record_pos", "reason", "value", *keep, decoded.alias("_img")).select(
+        *LINE_KEYS, "record_pos", "reason", "value", *keep,
+        "_img.label", h.alias("height"), w.alias("width"), "_img.pixels")
+
+
+def accepted_images(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted records as 32x32 images in HWC order."""
+    return decoded_records(checked.where(F.col("reason").isNull()), keep).select(
+        *LINE_KEYS, "record_pos", *keep, "label", "height", "width", "pixels")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -127,7 +138,7 @@ def message_volume(lines: DataFrame) -> DataFrame:
     shuffle moves a handful of counters per line.
     """
     message = rec.dedupe_map(rec.parse_message(F.col("value")))
-    per_line = spread(lines).select("origin", "arrived_at", "value", message.alias("m")).select(
+    per_line = lines.select("origin", "arrived_at", "value", message.alias("m")).select(
         "origin", "arrived_at",
         (F.col("value") == "{}").cast("int").alias("empty"),
         F.col("m").isNull().cast("int").alias("bad"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 IMAGE_RECORDS = "image_records"
 MESSAGE_LINES = "message_lines"
@@ -15,19 +17,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy input over all cores when it arrives in fewer partitions.
-
-    Images and message lines cost far more to transform than to read, so a
-    table stored as one small file split would otherwise be processed by one
-    task. Inputs already split finer, and streams, are left as they are.
-    """
-    if df.isStreaming:
-        return df
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job writes; with its schema given, one without any rows or files is empty, not an error."""
+    table = spark.read.schema(schema)
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    return df.repartition(target) if parts < target else df
+        return table.parquet(path)
+    except AnalysisException as missing:
+        # a stream writes its table with the first batch that has rows
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

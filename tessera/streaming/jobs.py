@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +14,9 @@ from pyspark.storagelevel import StorageLevel
 from tessera.operators import metrics
 from tessera.operators import models as md
 from tessera.operators.predictions import LOG_COLUMNS
-from tessera.plans.messages import examples
+from tessera.plans.messages import checked_examples, examples
 from tessera.sources import messages as msg
+from tessera.sources.tables import read_written
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 
@@ -83,6 +86,12 @@ def predict_to_table(lines: DataFrame, model_path: str, out: str, checkpoint: st
     return _trigger(writer.option("path", out).option("checkpointLocation", checkpoint), trigger).start()
 
 
+#: Tables the streaming trainer writes; read them with these schemas, since a stream without rows writes no file.
+REPORT_SCHEMA = "batch_id bigint, batch_time timestamp, " + md.SCORE_SCHEMA
+BATCH_FILES_SCHEMA = "batch_id bigint, origin string, lines bigint, records bigint"
+EARLIER_MODEL_SCHEMA = "batch_id bigint, scored_by bigint, accuracy double"
+
+
 @dataclass
 class BatchTrainer:
     """The streaming trainer: refit a fresh model on each micro-batch alone, save it and report it.
@@ -92,55 +101,69 @@ class BatchTrainer:
     and accepted records per landed file of each batch). A batch with no
     accepted record fits nothing and reports nothing, so the latest model
     stays in place. With ``fit=False`` only the accounting is written.
+
+    ``model`` is a family name or an MLlib classifier that can be saved, and
+    ``steps`` are the image steps (by default the standard augmentation). With
+    ``test_first``, each batch is also scored by the latest earlier model, to
+    report accuracy on unseen images in ``earlier_model``.
     """
 
     out: str
-    model: str = "rf"
+    model: str | Estimator = "rf"
     fit: bool = True
+    steps: Sequence | None = None
+    test_first: bool = False
     overrides: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = msg.check_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch_time = lines.select(F.max("batch_time")).first()[0]
-            checked = msg.check_records(lines.drop("batch_time")).persist(StorageLevel.MEMORY_AND_DISK)
-            per_file = lines.groupBy("origin").agg(F.count(F.lit(1)).alias("lines")).join(
-                checked.where(F.col("reason").isNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("records")),
-                "origin", "left",
-            ).select("origin", "lines", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
-            write_batch_partition(per_file, f"{self.out}/batch_files", batch_id)
+            accepted = checked.where(F.col("reason").isNull()).groupBy("origin").agg(F.count("*").alias("records"))
+            per_file = lines.groupBy("origin").agg(F.count("*").alias("lines")).join(accepted, "origin", "left")
+            write_batch_partition(per_file.fillna(0, "records"), f"{self.out}/batch_files", batch_id)
             write_batch_partition(msg.rejected(checked), f"{self.out}/rejects", batch_id)
-            checked.unpersist()
-            if not self.fit:
-                return
-            frame = examples(lines.drop("batch_time")).withColumnRenamed("example_id", "image_id")
-            frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if frame.isEmpty():
-                    return
-                model, scores = md.train_and_score(frame, self.model, **self.overrides)
-                md.save(model, f"{self.out}/models/batch_id={batch_id}")
-                report = scores.select(
-                    F.lit(batch_time).cast("timestamp").alias("batch_time"), "model", "n",
-                    "accuracy", "macro_precision", "macro_recall", "f1")
-                write_batch_partition(report, f"{self.out}/reports", batch_id)
-            finally:
-                frame.unpersist()
+            if self.fit and not checked.where(F.col("reason").isNull()).isEmpty():
+                batch_time = lines.select(F.max("batch_time")).first()[0]
+                self.refit(checked_examples(checked, self.steps).withColumnRenamed("example_id", "image_id"),
+                           batch_id, batch_time)
         finally:
+            checked.unpersist()
             lines.unpersist()
 
-
-def train_per_batch(lines: DataFrame, out: str, checkpoint: str, model: str = "rf", fit: bool = True,
-                    trigger: dict | None = None, **overrides) -> StreamingQuery:
+    def refit(self, frame: DataFrame, batch_id: int, batch_time) -> None:
+        if self.test_first:
+            self.score_earlier_model(frame, batch_id)
+        fitted, scores = md.train_and_score(frame, self.model, **self.overrides)
+        md.save(fitted, f"{self.out}/models/batch_id={batch_id}")
+        report = scores.select(F.lit(batch_time).cast("timestamp").alias("batch_time"), "*")
+        write_batch_partition(report, f"{self.out}/reports", batch_id)
+
+    def score_earlier_model(self, frame: DataFrame, batch_id: int) -> None:
+        """Score a batch with the model of the latest earlier batch that had one; NULL for the first."""
+        reports = read_written(frame.sparkSession, f"{self.out}/reports", REPORT_SCHEMA)
+        latest = reports.where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("scored_by"))
+        earlier = latest.first()["scored_by"]
+        if earlier is None:
+            result = latest.withColumn("accuracy", F.lit(None).cast("double"))
+        else:
+            scored = md.predict(md.load(f"{self.out}/models/batch_id={earlier}"), frame)
+            result = md.score(scored, "").select(F.lit(earlier).alias("scored_by"), "accuracy")
+        write_batch_partition(result, f"{self.out}/earlier_model", batch_id)
+
+
+def train_per_batch(lines: DataFrame, out: str, checkpoint: str, model: str | Estimator = "rf", fit: bool = True,
+                    trigger: dict | None = None, steps: Sequence | None = None, test_first: bool = False,
+                    **overrides) -> StreamingQuery:
     """Start the streaming trainer over a line stream (see :class:`BatchTrainer`)."""
     stamped = lines.withColumn("batch_time", F.current_timestamp())
-    handler = BatchTrainer(out, model, fit, overrides)
+    handler = BatchTrainer(out, model, fit, steps, test_first, overrides)
     writer = stamped.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def volume_per_batch(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-file accounting as files land. A file is read whole, so its row is final in its batch."""
+    """Per-file accounting as files land. All lines of an origin must land together, so its row is final in its batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(msg.message_volume(batch), out, batch_id)
