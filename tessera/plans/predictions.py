@@ -83,6 +83,11 @@ def relogs(spark: SparkSession, folder: str) -> DataFrame:
     return pr.relog_summary(_log(spark, folder))
 
 
+def source_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged accuracy per model, split and the upload collection the images came from."""
+    return pr.accuracy_by_source(_log(spark, folder), read_table(spark, folder, IMAGE_RECORDS))
+
+
 def mistakes_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged mistake with what the catalogue says about the image."""
     return pr.misclassified(_log(spark, folder), read_table(spark, folder, IMAGE_RECORDS))

@@ -124,3 +124,21 @@ def test_only_whole_messages_are_read(spark):
     assert [[tuple(x) for x in r["e"]] for r in entries] == [[("a", 9.0), ("b", 2.0)]] * 2
     checked = msg.check_records(table)
     assert checked.filter("reason = 'bad_json'").count() == len(lines) - 3
+
+
+def test_each_line_is_parsed_once(spark, sf0001, capsys):
+    checked = msg.check_records(spark.read.parquet(f"{sf0001}/message_lines.parquet"))
+    msg.decoded_records(checked).explain("extended")
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert plan.count("FileScan") == 1
+    assert plan.count("from_json(") == 1
+
+
+def test_refit_per_file(spark, tmp_path):
+    """File names made up for this test: a number, and two that differ only in a separator."""
+    origins = ["7", "a/b", "a_b", "empty"]
+    lines = [(o, 1, "{}" if o == "empty" else message([record(GOOD, k), record(GOOD[::-1], k + 1)])) for k, o in enumerate(origins)]
+    spark.createDataFrame(lines, "origin string, line_no int, value string").write.parquet(str(tmp_path / "message_lines.parquet"))
+    reports = plans.refit_per_file(spark, str(tmp_path), "dt", out=str(tmp_path / "out")).collect()
+    assert sorted((r["origin"], r["n"], r["accuracy"]) for r in reports) == [("7", 2, 1.0), ("a/b", 2, 1.0), ("a_b", 2, 1.0)]
+    assert len(list((tmp_path / "out" / "models").iterdir())) == 3

@@ -67,6 +67,7 @@ CASES = [
     (plans.mistakes_for_review, pr.MISCLASSIFIED_SQL),
     (plans.accuracy_over_time, pr.ACCURACY_TREND_SQL),
     (plans.relogs, pr.RELOG_SUMMARY_SQL),
+    (plans.source_accuracy, pr.ACCURACY_BY_SOURCE_SQL),
 ]
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tessera.operators import models as md
+from tessera.operators.nearest_mean import NearestMean
 from tessera.plans import models as plans
 
 
@@ -57,6 +59,30 @@ def test_logistic_coefficients_shape(spark, sf001):
     assert intercepts == pytest.approx(0.0, abs=1e-9)
 
 
+def test_logistic_fit_is_the_optimum(spark):
+    """Points made up for this test, with uncentred features."""
+    rng = np.random.default_rng(1)
+    labels = np.repeat([0, 4, 9], 30)
+    x = rng.normal(size=(90, 4)) + labels[:, None] * 0.2 + 5
+    frame = small(spark, [(list(map(float, row)), int(label)) for row, label in zip(x, labels)])
+    fitted = md.fit(frame, "lr").stages[0]
+    w, b = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    odds = np.exp(x @ w.T + b)
+    off = odds / odds.sum(axis=1, keepdims=True) - (labels[:, None] == np.array([0, 4, 9]))
+    assert np.abs(off.T @ x + w).max() < 1e-3 and np.abs(off.sum(axis=0)).max() < 1e-3
+    with pytest.raises(RuntimeError):
+        md.fit(frame, "lr", maxIter=3)
+
+
+def test_own_classifier_is_saved(spark, tmp_path):
+    frame = small(spark, [([0.0, 0.0, 9.0], 10), ([1.0, 0.0, 0.0], 10), ([5.0, 5.0, 0.0], 2), ([0.5, 1.0, 3.0], 2)])
+    model, scores = md.train_and_score(frame, NearestMean(indices=[0, 1]))
+    assert scores.first()["model"] == "NearestMean" and scores.first()["accuracy"] == 0.75
+    md.save(model, str(tmp_path / "model"))
+    tie = small(spark, [([1.625, 1.5, 0.0], 2)])
+    assert [r["prediction"] for r in md.predict(md.load(str(tmp_path / "model")), tie).collect()] == [2]
+
+
 def test_holdout_floors(spark, sf001):
     lr = plans.holdout_evaluation(spark, sf001, "lr").first()
     dt = plans.holdout_evaluation(spark, sf001, "dt").first()

@@ -120,3 +120,15 @@ def test_unflipped_passes_are_equal(spark, sf001):
     later = out.where(F.col("epoch") > 0).select("image_id", "features")
     pairs = later.join(first.dropDuplicates(["image_id"]), "image_id").collect()
     assert pairs and all(r["features"] == r["f0"] for r in pairs)
+
+
+@pytest.mark.parametrize("check", [q.validate_images, q.source_quality, q.duplicate_images, q.train_test_leakage])
+def test_checks_shuffle_no_pixels(spark, odd, capsys, check):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        check(spark.read.parquet(f"{odd}/image_records.parquet")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    assert exchanges and not any("pixels" in part for part in exchanges)

@@ -139,3 +139,22 @@ def test_oversized_labels_refuse_the_shard(label):
     with pytest.raises(shard_codec.ShardRefused) as refused:
         shard_codec.decode_shard(content)
     assert refused.value.reason == "label_count"
+
+
+@pytest.mark.parametrize("protocol", range(6))
+def test_every_pickle_protocol_is_read(protocol):
+    """A shard made up for the test."""
+    pixels = (np.arange(2 * 3072) % 256).astype("u1").reshape(2, 3072)
+    shard = {b"data": pixels, b"labels": [3, 4]}
+    data, labels = shard_codec.decode_shard(pickle.dumps(shard, protocol=protocol))
+    assert (data == pixels).all() and list(labels) == [3, 4]
+    with pytest.raises(shard_codec.ShardRefused):
+        shard_codec.decode_shard(pickle.dumps({**shard, b"data": pixels.astype("i8")}, protocol=protocol))
+
+
+def test_refused_shards_give_an_empty_table(spark, tmp_path):
+    """Shards made up for the test: both damaged."""
+    files = [(f"in/data_batch_{k}", 3, bytearray(b"bad")) for k in (1, 2)]
+    spark.createDataFrame(files, "path string, length long, content binary").write.parquet(str(tmp_path / "shard_files.parquet"))
+    images = plans.ingested_images(spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert images.columns == ["folder", "shard", "split", "row_idx", "label", "pixels_chw"] and images.count() == 0
