@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from tessera.functions.draws import keyed_uniform
 from tessera.operators import metrics
+from tessera.operators.images import DEFAULT_SEED
 
 MODEL_NAMES = ("rf", "lr", "dt")
 SEED = 42
@@ -45,6 +47,10 @@ FIT_ROWS_PER_PARTITION = 256
 #: Columns of a score report.
 SCORE_SCHEMA = "model string, n bigint, accuracy double, macro_precision double, macro_recall double, f1 double"
 
+#: Columns of a cross-validation report.
+VALIDATION_SCHEMA = ("setting_no int, fold int, model string, n_train bigint, n_test bigint, accuracy double, "
+                     "overall_accuracy double, best boolean")
+
 _INDEX = "label_index"
 _PREDICTED = "predicted_label"
 
@@ -148,6 +154,36 @@ def train_and_score(frame: DataFrame, model: str | Estimator = "rf", **overrides
     return fitted, report
 
 
+def cross_validate(frame: DataFrame, model: str, settings: Sequence[dict], folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit and score every setting on every fold; one row for each setting and fold that has rows.
+
+    ``frame`` holds image_id, label and features. Rows with equal ids share a
+    fold. Each setting is a set of estimator parameters that replace the
+    family's own. ``best`` marks the setting that is right most often over all
+    folds, the first of them if several are. At least two folds must have rows.
+    """
+    if not settings or folds < 2:
+        raise ValueError("cross-validation needs a setting and at least two folds")
+    fold = F.floor(folds * keyed_uniform(F.col("image_id"), "fold", seed)).cast("int")
+    rows = frame.where(F.col("label").isNotNull()).withColumn("fold", fold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().orderBy("fold").collect()}
+        total, found = sum(sizes.values()), []
+        for number, setting in enumerate(settings, 1):
+            right = {}
+            for held_out in sizes:
+                fitted = fit(rows.where(F.col("fold") != held_out), model, **setting)
+                scored = predict(fitted, rows.where(F.col("fold") == held_out))
+                right[held_out] = scored.where(F.col("prediction") == F.col("label")).count()
+            found.append((number, right))
+    finally:
+        rows.unpersist()
+    best = max(found, key=lambda one: sum(one[1].values()), default=(None,))[0]
+    report = [(number, k, model, total - sizes[k], sizes[k], hits / sizes[k], sum(right.values()) / total, number == best)
+              for number, right in found for k, hits in right.items()]
+    return frame.sparkSession.createDataFrame(report, VALIDATION_SCHEMA)
+
+
 def logistic_weights(model: PipelineModel) -> DataFrame:
     """(class, feature, weight) of a fitted logistic regression; feature -1 is the intercept.
 

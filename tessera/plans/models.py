@@ -9,6 +9,8 @@ of refitting.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -111,3 +113,20 @@ def compare_models(spark: SparkSession, folder: str, names=md.MODEL_NAMES) -> Da
     ordered = [(r["model"], r["n_train"], r["n_test"], r["train_accuracy"], r["test_accuracy"],
                 r["test_macro_precision"], r["test_macro_recall"], r["test_f1"]) for r in results]
     return spark.createDataFrame(ordered, schema)
+
+
+#: Tree depths that are tried by default, up to the deepest possible.
+TREE_SETTINGS = ({"maxDepth": 2}, {"maxDepth": 8}, {"maxDepth": md.MAX_DEPTH})
+
+
+def tuned_model(spark: SparkSession, folder: str, name: str = "dt", settings: Sequence[dict] = TREE_SETTINGS,
+                folds: int = 5, out: str | None = None) -> DataFrame:
+    """Choose settings by cross-validation on the training split, then fit the best on all of it and save that model."""
+    train = _frame(spark, folder, "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = md.cross_validate(train, name, settings, folds)
+        best = report.where("best").select("setting_no").first()["setting_no"]
+        md.save(md.fit(train, name, **settings[best - 1]), out or work_path(spark, f"tuned-{name}"))
+    finally:
+        train.unpersist()
+    return report

@@ -73,26 +73,24 @@ def encoded_messages(spark: SparkSession, folder: str, bs: int = 32) -> DataFram
 
 def exported_messages(spark: SparkSession, folder: str, split: str = "train", bs: int = 32, passes: int = 1,
                       out: str | None = None) -> DataFrame:
-    """A split published as message lines for ``passes`` passes; lines written as text, refusals reported."""
+    """A split published as message lines for ``passes`` passes; lines written as text, refusals reported.
+
+    The text files hold the lines in replay order: pass, folder, shard, message.
+    Images are put in that order before they are encoded, as a line is several
+    times as long as its pixels. The returned table is encoded when it is read.
+    """
     out = out or work_path(spark, "export_messages")
     files = _files(spark, folder)
     decoded = sh.decode_shards(files.where(sh.shard_split(sh.shard_name(F.col("path"))) == split))
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    order = ["epoch", "folder", "shard", "message_idx"]
+    images = b.drop_remainder(decoded.where(F.col("reason").isNull()), bs)
+    batched = b.repeat_epochs(b.assign_batches(images, bs), passes)
+    decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason").write.mode(
             "overwrite").parquet(f"{out}/refused")
-        images = b.drop_remainder(decoded.where(F.col("reason").isNull()), bs)
-        lines = b.repeat_epochs(b.encode_messages(b.assign_batches(images, bs)), passes)
-        lines = lines.select("folder", "shard", F.col("epoch").cast("int").alias("epoch"), "message_idx", "value")
-        lines.write.mode("overwrite").parquet(f"{out}/table")
+        lines = b.encode_messages(batched.repartitionByRange(*order), order).sortWithinPartitions(*order)
+        lines.select("value").write.mode("overwrite").text(f"{out}/lines")
     finally:
         decoded.unpersist()
-    written = spark.read.parquet(f"{out}/table")
-    write_message_files(written, f"{out}/lines")
-    return written
-
-
-def write_message_files(lines: DataFrame, path: str) -> None:
-    """Write message lines as text files in replay order (pass, folder, shard, message)."""
-    ordered = lines.orderBy("epoch", "folder", "shard", "message_idx")
-    ordered.select("value").write.mode("overwrite").text(path)
+    return b.encode_messages(batched, order).select("folder", "shard", "epoch", "message_idx", "value")

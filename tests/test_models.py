@@ -90,3 +90,24 @@ def test_holdout_floors(spark, sf001):
     assert dt["accuracy"] >= 0.40
     train = plans.training_metrics(spark, sf001, "dt").first()
     assert train["accuracy"] >= 0.9
+
+
+def test_cross_validation_picks_the_deep_tree(spark):
+    """Points made up for this test: eight stripes of two classes, which a tree of depth 1 can't tell apart."""
+    frame = small(spark, [([float(i)], (i // 20) % 2) for i in range(160)])
+    report = md.cross_validate(frame, "dt", [{"maxDepth": 1}, {"maxDepth": 8}, {"maxDepth": 9}], folds=4).collect()
+    assert {(r["setting_no"], r["fold"]) for r in report} == {(s, k) for s in (1, 2, 3) for k in range(4)}
+    assert all(r["n_train"] + r["n_test"] == 160 for r in report)
+    overall = {r["setting_no"]: r["overall_accuracy"] for r in report}
+    assert overall[1] < 0.75 < overall[2]
+    for s in overall:
+        assert overall[s] == pytest.approx(sum(r["accuracy"] * r["n_test"] for r in report if r["setting_no"] == s) / 160)
+    assert {r["setting_no"] for r in report if r["best"]} == {min(s for s in overall if overall[s] == max(overall.values()))}
+    with pytest.raises(ValueError):
+        md.cross_validate(frame, "dt", [])
+
+
+def test_tuned_model_is_saved(spark, sf0001, tmp_path):
+    report = plans.tuned_model(spark, sf0001, settings=[{"maxDepth": 2}, {"maxDepth": 5}], folds=2, out=str(tmp_path / "best"))
+    assert report.where("best").select("setting_no").distinct().count() == 1
+    assert md.classes(md.load(str(tmp_path / "best")))

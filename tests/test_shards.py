@@ -128,8 +128,9 @@ def test_export_replays_passes(spark, sf001, tmp_path):
     out = plans.exported_messages(spark, sf001, "train", 3, 2, out=str(tmp_path / "export"))
     per_epoch = {r["epoch"]: r["count"] for r in out.groupBy("epoch").count().collect()}
     assert per_epoch[0] == per_epoch[1] > 0
-    text = spark.read.text(str(tmp_path / "export" / "lines"))
-    assert text.count() == 2 * per_epoch[0]
+    parts = sorted((tmp_path / "export" / "lines").glob("part-*"))
+    written = [line for part in parts for line in part.read_text().splitlines()]
+    assert written == [r["value"] for r in out.orderBy("epoch", "folder", "shard", "message_idx").collect()]
 
 
 @pytest.mark.parametrize("label", [2**70, 2**40, 2**31, -(2**31) - 1])
