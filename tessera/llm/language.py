@@ -116,6 +116,11 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_co
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts in which no language can be identified; profiles come from its own ``lang`` labels."""
-    found = identify_languages(docs, learn_profiles(docs))
+    """``docs`` without the texts in which no language can be identified; profiles come from its own ``lang`` labels.
+
+    Without any label, all texts together make one profile, so only texts
+    without letters go.
+    """
+    profiles = learn_profiles(docs) or learn_profiles(docs.withColumn("lang", F.lit("any")))
+    found = identify_languages(docs, profiles)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
