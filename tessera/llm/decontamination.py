@@ -6,6 +6,7 @@ window similar to an item has. A SimHash fingerprint of each window then finds
 the items within a Hamming radius: fingerprints are cut into one block more
 than the radius has bits, so two within it agree in at least one block, and
 equal blocks are found by a join. Last, the shared shingles are counted exactly.
+Items too short for a shingle are looked up as a whole.
 Everything runs as column expressions and joins.
 """
 
@@ -18,13 +19,15 @@ from tessera.functions.pixels import bind
 from tessera.llm.tables import stored, text_key, text_of
 
 SHINGLE = 5
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 #: Items of more distinct shingles than this are joined by a shuffle, not sent to all workers (24 bytes each).
 BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
-    """The lower-cased words of a text: runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """The lower-cased words of a text: runs of letters and digits, or single ones in scripts without spaces."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def shingles(parts: Column) -> Column:
@@ -66,10 +69,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     ``least`` is the smallest similarity of five-word shingles that counts. Two
     windows that similar differ in 10 of 64 bits on average; more than 20 happen
     about once in ten thousand. Case and punctuation don't matter. A null text
-    holds nothing. Items of fewer than five words have no shingle and are found
-    nowhere. Repeated items and documents give one row. Other columns aren't read.
+    holds nothing. Items of fewer than five words are found where all their words
+    stand in order, so a one-word item is in every document with that word.
+    Repeated items and documents give one row. Other columns aren't read.
     """
-    items = benchmark.select("item_id", words(text_of()).alias("words")).distinct().filter(F.size("words") >= SHINGLE)
+    cut_items = benchmark.select("item_id", words(text_of()).alias("words")).distinct()
+    items = cut_items.filter(F.size("words") >= SHINGLE)
     items = stored(items.select("item_id", F.size("words").alias("size"), shingles(F.col("words")).alias("item")).withColumn("item_print", fingerprint(F.col("item"))), "benchmark-items")
     anchors = stored(items.select("size", F.posexplode("item").alias("at", "hash")).distinct(), "benchmark-shingles")
     if anchors.count() <= BROADCAST_ROWS:
@@ -98,9 +103,28 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     same = near.filter(F.col("differing_bits") <= radius).dropDuplicates(["passage", "size", "item_id"]).withColumn("similarity", similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", -F.col("differing_bits"), -F.col("start"))).alias("best")
     hits = passages.select(*key, "size", "start", "passage").join(same.filter(F.col("similarity") >= least).drop("window", "item"), ["passage", "size"])
-    return hits.groupBy(*key, "item_id").agg(best).select(
+    found = hits.groupBy(*key, "item_id").agg(best).select(
         *key, "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.col2")).alias("differing_bits"), (-F.col("best.col3")).alias("first_word")
     )
+    short = cut_items.filter(F.size("words").between(1, SHINGLE - 1)).select("item_id", F.size("words").alias("size"), F.xxhash64("words").alias("hash"))
+    # at most four sizes
+    sizes = sorted(r["size"] for r in short.select("size").distinct().collect())
+    return found.unionByName(find_short_items(parts, short, sizes)) if sizes else found
+
+
+def find_short_items(parts: DataFrame, short: DataFrame, sizes: list[int]) -> DataFrame:
+    """Where documents (``doc_id``, ``text_key``, ``words``) hold all words of an item (``item_id``, ``size``, ``hash``) in order."""
+
+    def runs(n: int) -> Column:
+        at = F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0)))
+        return F.transform(at, lambda i: F.struct(F.lit(n).alias("size"), i.alias("start"), F.xxhash64(F.slice("words", i + 1, F.lit(n))).alias("hash")))
+
+    places = parts.select("doc_id", "text_key", F.explode(F.concat(*map(runs, sizes))).alias("run")).select("doc_id", "text_key", "run.*")
+    if short.count() <= BROADCAST_ROWS:
+        short = F.broadcast(short)
+    return places.join(short, ["size", "hash"]).groupBy("doc_id", "text_key", "item_id").agg(
+        F.lit(1.0).alias("similarity"), F.lit(0).alias("differing_bits"), F.min("start").alias("first_word")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
