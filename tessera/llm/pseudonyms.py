@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.pixels import bind
 from tessera.llm.tables import text_of, unused_name
 
 ROUNDS = 8
@@ -21,7 +22,10 @@ DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+#: A card number in its usual groups from every place where one may begin, so that numbers beside it don't hide it.
+USUAL_CARD = r"(?<!\d)(?=(\d{13,19}(?!\d)|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)))"
+NUMBERS = "|".join((DATE, SOCIAL, PHONE))
+OTHERS = f"{ADDRESS}|{NUMBERS}"
 #: Days from 1900-01-01 on that dates are permuted within (to 2099-12-04), as the product of the two halves' sizes.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (267, 273)
 
@@ -64,8 +68,27 @@ def luhn_sum(digits: Column, doubled_from_right: int) -> Column:
     return F.aggregate(each, F.lit(0), lambda acc, x: acc + F.floor(x / 10).cast("int") + x % 10)
 
 
+def valid_cards(text: Column) -> Column:
+    """The different card numbers in a text that pass the Luhn check, as they are written.
+
+    Numbers side by side can look like one card number. Such a run counts as a
+    card only if it holds no card in the usual groups and no other number.
+    """
+    valid = lambda value: luhn_sum(F.regexp_replace(value, r"\D", ""), 1) % 10 == 0
+    usual = lambda value: F.filter(F.regexp_extract_all(value, F.lit(USUAL_CARD), F.lit(1)), valid)
+    whole = lambda run: run.rlike(f"^(?:{CARD})$") & ~run.rlike(NUMBERS) & valid(run) & (F.size(usual(run)) == 0)
+    runs = F.filter(F.regexp_extract_all(text, F.lit(f"{EMAIL}|{OTHERS}|{CARD}"), F.lit(0)), whole)
+    return F.array_distinct(F.concat(usual(text), runs))
+
+
+def personal_data(cards: Column) -> Column:
+    """The pattern of all personal data in a text with these valid card numbers."""
+    found = F.concat(F.lit(rf"{EMAIL}|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(rf")(?!\d)|{OTHERS}"))
+    return F.when(F.size(cards) > 0, found).otherwise(f"{EMAIL}|{OTHERS}")
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``ANY``, or the match itself if it isn't valid.
+    """The pseudonym of one match of ``personal_data``, or the match itself if it isn't valid.
 
     Card numbers must pass the Luhn check, and their pseudonyms do too;
     addresses have parts up to 255; dates exist. E-mail addresses have no fixed
@@ -107,10 +130,11 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     than the text stay as they are, except one already named ``count_col``,
     which is replaced.
     """
-    text, found, new = F.col(text_col), unused_name(docs, "found"), unused_name(docs, "new")
-    pieces = F.split(text, ANY, -1)
+    text, found, new, pattern = F.col(text_col), *(unused_name(docs, name) for name in ("found", "new", "pattern"))
+    pieces = F.split(text, F.col(pattern), -1)
     joined = F.array_join(F.flatten(F.zip_with(pieces, new, lambda p, m: F.array(p, F.coalesce(m, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)).cast("long")
-    searched = docs.withColumn(found, F.regexp_extract_all(text_of(text_col), F.lit(ANY), F.lit(0)))
+    searched = docs.withColumn(pattern, bind(valid_cards(text_of(text_col)), personal_data))
+    searched = searched.withColumn(found, F.regexp_extract_all(text_of(text_col), F.col(pattern), F.lit(0)))
     replaced = searched.withColumn(new, F.transform(found, lambda m: pseudonym(m, key)))
-    return replaced.withColumn(count_col, changed).withColumn(text_col, F.when(F.size(found) > 0, joined).otherwise(text)).drop(found, new)
+    return replaced.withColumn(count_col, changed).withColumn(text_col, F.when(F.size(found) > 0, joined).otherwise(text)).drop(found, new, pattern)
