@@ -4,6 +4,11 @@ Valid numbers and dates are permuted with a key within the set of all values of
 their format, by a Feistel network. The same value gets the same pseudonym in
 every document, so records stay linked, different values never collide, and who
 has the key can undo it. Everything runs as column expressions.
+
+Dates are found in numbers with a four-digit year: year-month-day, or day and
+month in either order before the year. Phone numbers are found with a country
+code, in groups of 3-3-4 digits, or as ten digits in a row; national numbers in
+other groups are not.
 """
 
 from __future__ import annotations
@@ -19,12 +24,22 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
+#: Day and month in either order, then the year, between dots, slashes or hyphens.
+LOCAL_DATE = r"(?<![\d./-])\d?\d(?:\.\d?\d\.|/\d?\d/|-\d?\d-)(?:19|20)\d\d(?![\d/-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Country codes are one to three digits long; which, their first digits say.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
+#: 11 digits with country code 1, else 8 to 15, in any groups; a date after the number isn't part of it.
+NEXT_DIGIT = rf"(?:[ ./-]?\(?(?!{DATE}|{LOCAL_DATE})\d\)?)"
+WORLD_PHONE = rf"(?<![\d+])\+(?:1{NEXT_DIGIT}{{10}}|[2-9]{NEXT_DIGIT}{{7,14}})(?!\d)"
+#: Ten digits in a row that begin with a possible area code; times in seconds don't.
+PLAIN_PHONE = r"(?<![\w.,+/-])[2-9](?!11)\d{9}(?!\w|[.,-]\d)"
+PHONES = f"{PHONE}|{WORLD_PHONE}|{PLAIN_PHONE}"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 #: A card number in its usual groups from every place where one may begin, so that numbers beside it don't hide it.
 USUAL_CARD = r"(?<!\d)(?=(\d{13,19}(?!\d)|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)))"
-NUMBERS = "|".join((DATE, SOCIAL, PHONE))
+NUMBERS = "|".join((DATE, LOCAL_DATE, SOCIAL, PHONES))
 OTHERS = f"{ADDRESS}|{NUMBERS}"
 #: Days from 1900-01-01 on that dates are permuted within (to 2099-12-04), as the product of the two halves' sizes.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (267, 273)
@@ -68,6 +83,42 @@ def luhn_sum(digits: Column, doubled_from_right: int) -> Column:
     return F.aggregate(each, F.lit(0), lambda acc, x: acc + F.floor(x / 10).cast("int") + x % 10)
 
 
+def date_of(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+
+def permute_day(day: Column, key: str) -> Column:
+    """A keyed permutation of the days from ``FIRST_DAY`` on."""
+    a, b = feistel(F.floor(day / DAY_SIZES[1]), day % DAY_SIZES[1], *map(F.lit, DAY_SIZES), key)
+    return (a * DAY_SIZES[1] + b).cast("int")
+
+
+def local_date(value: Column, key: str) -> Column:
+    """The pseudonym of a match of ``LOCAL_DATE``, or null if there is no such date.
+
+    Dates with dots are read day first and others month first, unless only the
+    other order gives a date. Such a date has a day after the 12th, and so has
+    its pseudonym, or that would be read in the wrong order.
+    """
+    fields = F.regexp_extract_all(value, F.lit(r"\d+"), F.lit(0))
+    sign = F.regexp_extract(value, "[./-]", 0)
+    month_first = (sign != ".") == (F.when(sign == ".", fields[1]).otherwise(fields[0]).cast("int") <= 12)
+    month, day = F.when(month_first, fields[0]).otherwise(fields[1]), F.when(month_first, fields[1]).otherwise(fields[0])
+    number = F.datediff(F.try_to_date(F.concat_ws("-", fields[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd"), F.lit(FIRST_DAY))
+    # permuting until the day is late enough is a permutation of the late days
+    late = lambda now, n: F.when((n > 1) & (F.dayofmonth(date_of(now)) > 12), now).otherwise(permute_day(now, key))
+    new = F.when(month_first == (sign != "."), permute_day(number, key)).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(64)), number, late))
+
+    def written(date: Column) -> Column:
+        # a field of one digit was written without a leading zero
+        field = lambda part, old: F.when(F.length(old) == 2, F.lpad(part.cast("string"), 2, "0")).otherwise(part.cast("string"))
+        m, d = F.month(date), F.dayofmonth(date)
+        first, second = F.when(month_first, m).otherwise(d), F.when(month_first, d).otherwise(m)
+        return F.concat(field(first, fields[0]), sign, field(second, fields[1]), sign, F.year(date).cast("string"))
+
+    return F.when(number < DAY_SIZES[0] * DAY_SIZES[1], bind(date_of(new), written))
+
+
 def valid_cards(text: Column) -> Column:
     """The different card numbers in a text that pass the Luhn check, as they are written.
 
@@ -105,10 +156,9 @@ def pseudonym(value: Column, key: str) -> Column:
     address = F.concat_ws(".", *[x.cast("int").cast("string") for x in (F.floor(high / 256), high % 256, F.floor(low / 256), low % 256)])
 
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY))
-    a, b = feistel(F.floor(day / DAY_SIZES[1]), day % DAY_SIZES[1], *map(F.lit, DAY_SIZES), key)
-    date = F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAY_SIZES[1] + b).cast("int")).cast("string")
+    date = date_of(permute_day(day, key)).cast("string")
 
-    country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 1)
+    country = F.regexp_extract(value, f"^({COUNTRY})?", 1)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     phone = F.concat(country, refill(number, permute_digits(F.regexp_replace(number, r"\D", ""), key)))
 
@@ -117,8 +167,9 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), F.concat(name, F.regexp_extract(value, "@.*", 0)))
         .when(only(ADDRESS), F.when(F.array_max(parts) < 256, address).otherwise(value))
         .when(only(DATE), F.when(day < DAY_SIZES[0] * DAY_SIZES[1], date).otherwise(value))
+        .when(only(LOCAL_DATE), F.coalesce(local_date(value, key), value))
         .when(only(SOCIAL), refill(value, permute_digits(digits, key)))
-        .when(only(PHONE), phone)
+        .when(only(PHONES), phone)
         .otherwise(F.when(luhn_sum(digits, 1) % 10 == 0, card).otherwise(value))
     )
 
