@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables: each applies one operator to a whole table.
 
 Every function takes the Spark session and the folder that holds
-``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``. Tokenizers
-are read from the folder in TOKENIZER_DIR.
+``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and
+``benchmark.parquet``. Tokenizers are read from the folder in
+TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, exact_copies, language, near_copies, ngram_scores, packing, pseudonyms, secrets, token_files, web_archives
+from tessera.llm import (
+    decontamination, exact_copies, filter_audit, language, mixing, near_copies, ngram_scores, packing, pseudonyms, secrets, token_files, web_archives,
+)
 from tessera.session import work_path
 from tessera.sources.tables import read_table
 
@@ -87,3 +90,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its fingerprint and group of near copies."""
     return near_copies.near_copies(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3).drop("text_key")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, for each source of documents."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mixture by source takes each document; no source is repeated more than three times."""
+    return mixing.mix_sources(read_table(spark, folder, "documents")).drop("text_key").select("doc_id", "size", "source_size", "target", "taken", "copies", "words_of_last")

@@ -30,6 +30,11 @@ def text_key(name: str = "text") -> Column:
     return F.xxhash64(text_of(name))
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text: its longest runs of characters other than ASCII white space."""
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
 def unused_name(df: DataFrame, wish: str) -> str:
     """``wish``, lengthened until no column of ``df`` has that name in either case."""
     taken = {c.lower() for c in df.columns}
