@@ -28,18 +28,20 @@ WIRE_KEYS = [f"feature-{k}" for k in range(WIRE_PIXELS)] + ["label"]
 def parse_message(value: Column) -> Column:
     """The raw parsed message, or NULL when the line is not one JSON object of objects of numbers or nulls.
 
-    A JSON parser stops after the first document it finds. Read as the only
-    element of a list, a line with anything after its message is invalid.
+    A JSON parser stops after the first document it finds. So the line is read as
+    the first of two list elements. The second has the line's digest as its key,
+    which no line can hold itself; unless exactly these two come out, the line
+    held more or less than one document.
     """
-    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{MESSAGE_TYPE}>", JSON_OPTIONS)
-    closed = F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
+    digest = F.md5(value)
+    listed = F.concat(F.lit("["), value, F.lit(', {"'), digest, F.lit('": {}}]'))
 
     def only_message(found: Column) -> Column:
         message = F.get(found, 0)
-        whole = (F.size(found) == 1) & closed & ~F.exists(F.map_values(message), lambda record: record.isNull())
-        return F.when(whole, message)
+        alone = (F.size(found) == 2) & (F.get(F.map_keys(F.get(found, 1)), 0) == digest)
+        return F.when(alone & ~F.exists(F.map_values(message), lambda record: record.isNull()), message)
 
-    return bind(listed, only_message)
+    return bind(F.from_json(listed, f"array<{MESSAGE_TYPE}>", JSON_OPTIONS), only_message)
 
 
 def _dedupe(keys: Column, values: Column) -> Column:

@@ -119,8 +119,14 @@ def classes(model: PipelineModel) -> list[int]:
 
 
 def predict(model: PipelineModel, frame: DataFrame, keep: Sequence[str] = ("image_id", "label")) -> DataFrame:
-    """One predicted class per input row (repeated rows included), as ``prediction``."""
-    scored = model.transform(frame.select(*keep, "features"))
+    """One predicted class per input row (repeated rows included), as ``prediction``.
+
+    A later condition on the prediction must not run before the conditions that
+    keep malformed images out of ``frame``, as models fail on those. Catalyst
+    moves no condition below a column that depends on the partition.
+    """
+    features = F.when(F.spark_partition_id() >= 0, F.col("features")).alias("features")
+    scored = model.transform(frame.select(*keep, features))
     return scored.select(*keep, F.col(_PREDICTED).cast("int").alias("prediction"))
 
 

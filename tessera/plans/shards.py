@@ -77,7 +77,8 @@ def exported_messages(spark: SparkSession, folder: str, split: str = "train", bs
 
     The text files hold the lines in replay order: pass, folder, shard, message.
     Images are put in that order before they are encoded, as a line is several
-    times as long as its pixels. The returned table is encoded when it is read.
+    times as long as its pixels. A table beside them holds the same lines with
+    their keys, and is what comes back.
     """
     out = out or work_path(spark, "export_messages")
     files = _files(spark, folder)
@@ -85,12 +86,16 @@ def exported_messages(spark: SparkSession, folder: str, split: str = "train", bs
     order = ["epoch", "folder", "shard", "message_idx"]
     images = b.drop_remainder(decoded.where(F.col("reason").isNull()), bs)
     batched = b.repeat_epochs(b.assign_batches(images, bs), passes)
-    decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = b.encode_messages(batched.repartitionByRange(*order), order).sortWithinPartitions(*order)
+    # both are deterministic, so a lost partition is recomputed
+    for table in (decoded, lines):
+        table.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason").write.mode(
             "overwrite").parquet(f"{out}/refused")
-        lines = b.encode_messages(batched.repartitionByRange(*order), order).sortWithinPartitions(*order)
         lines.select("value").write.mode("overwrite").text(f"{out}/lines")
+        lines.write.mode("overwrite").parquet(f"{out}/messages")
     finally:
+        lines.unpersist()
         decoded.unpersist()
-    return b.encode_messages(batched, order).select("folder", "shard", "epoch", "message_idx", "value")
+    return read_written(spark, f"{out}/messages", lines.schema).select("folder", "shard", "epoch", "message_idx", "value")

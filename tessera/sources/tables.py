@@ -18,10 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that a job writes; with its schema given, one without any rows or files is empty, not an error."""
-    table = spark.read.schema(schema)
+    """Read the columns of ``schema`` from a table that a job writes, in that order and without other partition columns.
+
+    A table without any rows or files is empty, not an error.
+    """
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
     try:
-        return table.parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*names)
     except AnalysisException as missing:
         # a stream writes its table with the first batch that has rows
         if missing.getCondition() != "PATH_NOT_FOUND":

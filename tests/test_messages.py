@@ -116,7 +116,8 @@ def test_only_whole_messages_are_read(spark):
     """Lines made up for this test: each breaks one rule of the wire format."""
     record = '{"a": 1, "b": 2, "a": 9}'
     lines = ['{"0": %s}' % record, ' {"0": %s} \t' % record, '{"0": %s}{"0": %s}' % (record, record), '{"0": %s} x' % record, '{"0": null}', "{'0': {'a': 1}}",
-             '{"0": {"a": 1}}, {"0": {"a": 1}}', '[{"0": {"a": 1}}]', "", "{}", '{"0": {"a": NaN}}', '{"0": {"a": 1}},', None]
+             '{"0": {"a": 1}}, {"0": {"a": 1}}', '[{"0": {"a": 1}}]', "", "{}", '{"0": {"a": NaN}}', '{"0": {"a": 1}},', None,
+             '{"0": {"a": 1}}] {"1": {"a": 2}}', '{"0": {"a": 1}}] {"1": {"a": 2}}, [{"b": {}}', '{"0": {"a": 1}}]', '{"0": {"a": 1}}], {"1": {}}', '{"0": {"a": 1}} // {"1": {}}']
     table = spark.createDataFrame([("o", i, line) for i, line in enumerate(lines)], "origin string, line_no int, value string")
     rows = {r["line_no"]: r["message"] for r in msg.parse_messages(table).collect()}
     assert {i for i, message in rows.items() if message is not None} == {0, 1, 9}

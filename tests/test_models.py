@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -11,6 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tessera.operators import models as md
 from tessera.operators.nearest_mean import NearestMean
 from tessera.plans import models as plans
+from tests.conftest import data_root
 
 
 def small(spark, points):
@@ -83,6 +86,20 @@ def test_own_classifier_is_saved(spark, tmp_path):
     assert [r["prediction"] for r in md.predict(md.load(str(tmp_path / "model")), tie).collect()] == [2]
 
 
+def test_predictions_can_be_filtered(spark, odd):
+    """Conditions on predictions leave malformed images to the earlier filters."""
+    path = plans.fit_and_save(spark, odd, "dt", maxDepth=3)
+    scored = plans.saved_model_predictions(spark, odd, model_path=path)
+    hits = sum(r["prediction"] == r["label"] for r in scored.collect())
+    assert scored.where("prediction = label").count() == hits > 0
+
+
+def test_forest_is_right_on_unseen_images(spark):
+    """The whole forest of 200 trees on the largest tables."""
+    scored = plans.random_forest_holdout(spark, os.path.join(data_root(), "sf0.1"))
+    assert scored.where("prediction = label").count() >= 0.7 * scored.count() > 0
+
+
 def test_holdout_floors(spark, sf001):
     lr = plans.holdout_evaluation(spark, sf001, "lr").first()
     dt = plans.holdout_evaluation(spark, sf001, "dt").first()
