@@ -9,6 +9,7 @@ its own place from its length and its number among pieces of that length.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -134,7 +135,10 @@ def fix_dominating_sets(left: Counter, capacity: int) -> list[tuple[tuple[int, .
     * ``a`` alone, if nothing fits beside it;
     * ``a`` and the longest piece ``b`` that fits, if ``b`` fills the room, or
       no two pieces fit together, or no more than two do and none of these
-      pairs is longer than ``b``.
+      pairs is longer than ``b``;
+    * ``a``, ``b`` and the longest piece ``c`` that fits beside both, if no more
+      than two pieces fit and the shorter one of every pair that is longer than
+      ``b`` is no longer than ``c``.
     """
     fixed = []
     for a in sorted(left, reverse=True):
@@ -147,13 +151,15 @@ def fix_dominating_sets(left: Counter, capacity: int) -> list[tuple[tuple[int, .
                 fixed.append(((a,), left.pop(a)))
                 break
             b = fitting[-1]
-            if b != room and not single_is_best(left, a, fitting, b, room):
+            beside = (b,) if b == room or single_is_best(left, a, fitting, b, room) else best_pair(left, a, fitting, b, room)
+            if not beside:
                 break
-            n = left[a] // 2 if a == b else min(left[a], left[b])
+            chosen = Counter((a, *beside))
             # taking pieces away only removes alternatives, so the same set dominates until one length is used up
-            fixed.append((tuple(sorted((a, b), reverse=True)), n))
-            left[a] -= n
-            left[b] -= n
+            n = min(left[k] // times for k, times in chosen.items())
+            fixed.append((tuple(sorted(chosen.elements(), reverse=True)), n))
+            for k, times in chosen.items():
+                left[k] -= times * n
     for k in [k for k, n in left.items() if n <= 0]:
         del left[k]
     return fixed
@@ -181,6 +187,21 @@ def single_is_best(left: Counter, a: int, fitting: list[int], b: int, room: int)
     return longest <= b
 
 
+def best_pair(left: Counter, a: int, fitting: list[int], b: int, room: int) -> tuple[int, ...]:
+    """``b`` and the piece beside it that dominate all other sets in ``room``; none if there is no such pair."""
+    free = left - Counter([a])
+    smallest = [k for k in fitting for _ in range(min(3, free[k]))][:3]
+    if len(smallest) > 2 and sum(smallest) <= room:
+        return ()
+    c = max((k for k in fitting if k <= room - b and free[k] > (k == b)), default=0)
+    for shorter in fitting[bisect_right(fitting, c) :]:
+        at = bisect_right(fitting, room - shorter) - 1
+        longer = fitting[at] if at >= 0 else 0
+        if longer + shorter > b and (longer > shorter or longer == shorter and free[shorter] > 1):
+            return ()
+    return (b, c) if c else ()
+
+
 def best_fit(left: Counter, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Longest pieces first, each into the fullest sequence with room; equal sequences are handled together."""
     open_by_room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)

@@ -7,8 +7,9 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -26,23 +27,31 @@ def tokenizer() -> str:
 @pytest.fixture(scope="module")
 def expected(tokenizer):
     library = Tokenizer.from_file(tokenizer)
-    library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None)
-@given(text=st.text(st.one_of(st.sampled_from(" \n\t'.,aBé1²漢"), st.characters(max_codepoint=0x2FFF, exclude_categories=["Cs", "Cn"])), max_size=40))
-def test_pieces_give_the_ids_of_the_whole_text(text):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoder = TextEncoder(tokenizer_definition(path))
-    assert np.frombuffer(encoder([text])[0], "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return TextEncoder(tokenizer_definition(tokenizer))
+
+
+PARTS = [*" \n\t'.,aBé1²漢\x1c\x85\xa0", "'s", "don't", "<|endoftext|>", "<|endof"]
+
+
+@settings(max_examples=600, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.lists(st.one_of(st.sampled_from(PARTS), st.characters(max_codepoint=0xFF), st.characters(max_codepoint=0x2FFF, exclude_categories=["Cs", "Cn"])), max_size=40))
+def test_pieces_give_the_ids_of_the_whole_text(encoder, expected, parts):
+    text = "".join(parts)
+    assert np.frombuffer(encoder([text])[0], "<u4").tolist() == expected(text)
 
 
-def test_full_memory_changes_no_ids(tokenizer):
-    definition = tokenizer_definition(tokenizer)
+def test_full_memory_changes_no_ids(tokenizer, encoder):
     texts = [t or "" for t in TEXTS]
-    small, large = TextEncoder(definition, memo_pieces=2), TextEncoder(definition)
-    assert small(texts) == small(texts) == large(texts) == large(texts)
+    small = TextEncoder(tokenizer_definition(tokenizer), memo_bytes=400)
+    assert small(texts) == small(texts) == encoder(texts) == encoder(texts)
+    assert 0 < len(small.ids) < 4
+    small(["x" * 100_000])
+    assert 0 <= small.ids.room < 400
 
 
 def test_other_tokenizers_encode_whole_texts():
@@ -74,6 +83,23 @@ def test_token_files_round_trip(spark, tokenizer, expected, tmp_path, encoding):
     assert all(by_start[r["start"]] == zlib.crc32(np.array(r["token_ids"], "<u4").tobytes()) for r in rows)
 
 
+@pytest.mark.parametrize("encoding, name", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_files_have_the_chosen_layout(spark, tokenizer, tmp_path, encoding, name):
+    """Many documents of a few hundred tokens, in one file with small row groups and pages."""
+    rng = np.random.default_rng(1)
+    rows = [(i, " ".join(rng.choice(["cat", "dog", "bird", "fish"], 300)), "x") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
+    token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer, encoding=encoding, row_group_bytes=256 << 10, page_bytes=16 << 10)
+    files = [pq.ParquetFile(p).metadata for p in (tmp_path / "t").glob("*.parquet")]
+    groups = [f.row_group(i) for f in files for i in range(f.num_row_groups)]
+    assert len(groups) > len(files)
+    for group in groups:
+        columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+        assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+        assert name in columns[token_files.IDS].encodings
+        assert columns["doc_id"].statistics.has_min_max
+
+
 def test_counts_are_read_without_ids(spark, tokenizer, tmp_path):
     token_files.write_token_files(documents(spark, TEXTS), str(tmp_path / "t"), tokenizer)
     plan = token_files.read_token_files(spark, str(tmp_path / "t")).select("doc_id", "start")._jdf.queryExecution().executedPlan().toString()
@@ -120,7 +146,11 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
     return best
 
 
-@settings(max_examples=60, deadline=None)
+def test_sets_of_three_are_fixed():
+    assert packing.fix_dominating_sets(packing.Counter([7, 7, 3, 3, 2, 2]), 12) == [((7, 3, 2), 2)]
+
+
+@settings(max_examples=400, deadline=None)
 @given(lengths=st.lists(st.integers(1, 12), min_size=1, max_size=7))
 def test_fixed_sets_never_cost_a_sequence(lengths):
     left = packing.Counter(lengths)
