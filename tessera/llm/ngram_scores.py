@@ -2,8 +2,10 @@
 
 The filter stores for each n-gram the rounded logarithm of its count, as that
 many entries: the n-gram with level 1, with level 2, and so on. A count is read
-back by probing one level after another until one is missing. The filter has a
-set size, so it can be sent to every worker.
+back by probing one level after another until one is missing. The filter holds
+every n-gram of the training texts. It consists of parts, one for each range of
+hashes, whose number grows with the texts. All parts go to every worker, which
+keeps only some of them in memory at once.
 
 Words are told apart by 63-bit hashes. Two of a billion different words share
 one with odds of about one in twenty.
@@ -12,11 +14,10 @@ one with odds of about one in twenty.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -27,7 +28,6 @@ from tessera.llm.tokens import text_slices
 #: Odd multipliers that mix the bits of 64-bit numbers: the golden ratio's fraction and that of the square root of 3.
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBB67AE8584CAA73B)
 BLOCK_BITS, PROBES = 512, 6
-SEGMENT_BLOCKS = 4096
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -55,38 +55,95 @@ def text_ngrams(text: str, order: int) -> list[np.ndarray]:
     return grams
 
 
-def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram occurs in all texts of ``docs``: gram, n."""
+def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the filter that holds an n-gram; it doesn't fall as hashes rise."""
+    return ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def count_ngrams(docs: DataFrame, order: int, text_per_part: int = 16 << 20, bits_per_entry: int = 12) -> tuple[DataFrame, DataFrame, int]:
+    """Count all n-grams of all texts of ``docs``: single words (gram, n), the parts of the filter (part, bits) and how many there are.
+
+    A part without n-grams has no row.
+    """
+    texts = docs.select(text_of().alias("text"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_per_part
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0):
             grams, n = np.unique(np.concatenate([g for t in batch.column(0) for g in text_ngrams(t.as_py(), order)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+            columns = [part_of(grams, parts).astype(np.int32), grams.view(np.int64), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "gram", "n"])
 
-    return docs.select(text_of().alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for batch in batches:
+            own, grams, n = (c.to_numpy() for c in batch.columns)
+            words = np.flatnonzero((grams & 1) == 0)
+            yield pa.RecordBatch.from_arrays([pa.nulls(words.size, pa.int32()), pa.nulls(words.size, pa.binary()), pa.array(grams[words]), pa.array(n[words])], FILTER_COLUMNS)
+            levels = np.frexp(n.astype(np.float64))[1].astype(np.int8)
+            for part in np.unique(own).tolist():
+                held.setdefault(part, []).append((grams[own == part].view(np.uint64), levels[own == part]))
+        while held:
+            part, found = held.popitem()
+            bits = filter_bits(*map(np.concatenate, zip(*found, strict=True)), bits_per_entry)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits.tobytes()]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], FILTER_COLUMNS)
+
+    # All n-grams of a part meet in one task, which counts them and sets the part's bits without another shuffle.
+    counted = texts.mapInArrow(count, "part int, gram long, n long").repartition(parts, "part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    found = stored(counted.mapInArrow(fill, "part int, bits binary, gram long, n long"), "ngram-counts")
+    return found.filter("part IS NULL").select("gram", "n"), found.filter("part IS NOT NULL").select("part", "bits"), parts
+
+
+FILTER_COLUMNS = ["part", "bits", "gram", "n"]
+
+
+def filter_bits(grams: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
+    """One part of the filter, with an entry for each level of each n-gram."""
+    blocks = max(1, -(-int(levels.sum(dtype=np.int64)) * bits_per_entry // BLOCK_BITS))
+    bits = np.zeros(blocks * BLOCK_BITS // 64, np.uint64)
+    for level in range(1, levels.max(initial=0) + 1):
+        own = grams[levels >= level]
+        for start in range(0, own.size, 1 << 18):
+            some = own[start : start + (1 << 18)]
+            word, mask = probes(some, np.full(some.size, level), blocks)
+            np.bitwise_or.at(bits, word.ravel(), mask.ravel())
+    return bits
 
 
-@dataclass
 class LogFilter:
-    """Levels of n-grams: level q stands for ``least * 2**(q-1)`` up to twice as many occurrences, 0 for fewer."""
+    """Rounded counts of n-grams: level q stands for ``2**(q-1)`` up to, but not including, twice as many occurrences.
+
+    parts: broadcast bits of each part. At most ``room`` bytes of them stay in
+    memory from one call to the next.
+    """
 
-    bits: np.ndarray
-    least: int
+    def __init__(self, parts: list[Broadcast], room: int):
+        self.parts, self.room = parts, room
 
     def levels(self, grams: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
-        found = np.zeros(grams.size, np.int64)
-        for start in range(0, grams.size if self.bits.size else 0, at_once):
-            alive = np.arange(start, min(start + at_once, grams.size))
-            while alive.size:
-                word, mask = probes(grams[alive], found[alive] + 1, self.bits.size // (BLOCK_BITS // 64))
-                alive = alive[((self.bits[word] & mask) == mask).all(axis=1)]
-                found[alive] += 1
+        """The level of each n-gram, 0 for unknown ones; ``grams`` in ascending order."""
+        found, held = np.zeros(grams.size, np.int64), 0
+        bounds = np.searchsorted(part_of(grams, len(self.parts)), np.arange(len(self.parts) + 1))
+        for part, a, b in zip(self.parts, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if a == b:
+                continue
+            bits = np.frombuffer(part.value, np.uint64)
+            for start in range(a, b, at_once):
+                alive = np.arange(start, min(start + at_once, b))
+                while alive.size:
+                    word, mask = probes(grams[alive], found[alive] + 1, bits.size // (BLOCK_BITS // 64))
+                    alive = alive[((bits[word] & mask) == mask).all(axis=1)]
+                    found[alive] += 1
+            held += bits.nbytes
+            if held > self.room:
+                # the worker reads it again from its own disk when it is needed
+                del part._value
         return found
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of each n-gram's range of counts."""
         levels = self.levels(grams)
-        return np.where(levels > 0, self.least * 1.5 * 2.0 ** (levels - 1), 0.0)
+        return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
 
 
 def block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
@@ -106,62 +163,16 @@ def power_of_two(name: str) -> Column:
     return F.length(F.bin(name)) - 1
 
 
-def smallest_level(counts: DataFrame, room: int, levels_too: bool) -> tuple[int, int]:
-    """The lowest power of two from which on all n-grams fit in ``room`` entries, and their number of entries.
+def common_from(words: DataFrame, room: int) -> int:
+    """The lowest power of two from which on all words that occur so often number at most ``room``.
 
-    The same rule holds at every corpus size; what falls below is left to the
-    caller. At most 64 rows come back, one for each power.
+    At most 64 rows come back, one for each power.
     """
-    by_level = counts.groupBy(power_of_two("n").alias("level")).count().collect()
-    found = {r["level"]: r["count"] for r in by_level}
-    for least in range(65):
-        entries = sum(n * (level - least + 1 if levels_too else 1) for level, n in found.items() if level >= least)
-        if entries <= room:
-            return least, entries
-    raise AssertionError("no n-gram occurs 2**64 times")
-
+    found = {r["level"]: r["count"] for r in words.groupBy(power_of_two("n").alias("level")).count().collect()}
+    return next(1 << least for least in range(65) if sum(n for level, n in found.items() if level >= least) <= room)
 
-def build_filter(counts: DataFrame, max_bytes: int, bits_per_entry: int = 12) -> LogFilter:
-    """A filter of at most ``max_bytes`` over n-gram counts (``gram``, ``n``).
-
-    If the n-grams don't all fit at ``bits_per_entry``, the rarest are left out
-    and the model falls back to their shorter forms. Each task sets the bits of
-    its own segments of the filter.
-    """
-    least, entries = smallest_level(counts, max_bytes * 8 // bits_per_entry, True)
-    if not entries:
-        return LogFilter(np.zeros(0, np.uint64), 1 << least)
-    blocks = -(-entries * bits_per_entry // BLOCK_BITS)
 
-    def segment(grams: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in grams:
-            number = block_of(batch.column(0).to_numpy().view(np.uint64), blocks) // np.uint64(SEGMENT_BLOCKS)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number.astype(np.int32))], ["gram", "level", "segment"])
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments: dict[int, np.ndarray] = {}
-        for batch in batches:
-            grams, levels, numbers = (c.to_numpy() for c in batch.columns)
-            for number in np.unique(numbers).tolist():
-                own = numbers == number
-                bits = segments.setdefault(number, np.zeros(SEGMENT_BLOCKS * BLOCK_BITS // 64, np.uint64))
-                expanded = np.repeat(grams[own].view(np.uint64), levels[own])
-                level = np.arange(expanded.size) - np.repeat(np.cumsum(levels[own]) - levels[own], levels[own]) + 1
-                word, mask = probes(expanded, level, blocks)
-                np.bitwise_or.at(bits, word.ravel() - number * bits.size, mask.ravel())
-        for number, bits in segments.items():
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits.tobytes()])], ["segment", "bits"])
-
-    level = power_of_two("n") - least + 1
-    placed = counts.filter(F.col("n") >= 1 << least).select("gram", level.alias("level")).mapInArrow(segment, "gram long, level int, segment int")
-    bits = np.zeros(-(-blocks // SEGMENT_BLOCKS) * SEGMENT_BLOCKS * BLOCK_BITS // 64, np.uint64)
-    for row in placed.repartition("segment").mapInArrow(fill, "segment int, bits binary").toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint64)
-        bits[row["segment"] * part.size : (row["segment"] + 1) * part.size] = part
-    return LogFilter(bits[: blocks * BLOCK_BITS // 64], 1 << least)
-
-
-def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes: int = 32 << 20, common_words: int = 500_000, share: float = 0.25) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 2, common_words: int = 500_000, share: float = 0.25, filter_room: int = 128 << 20) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) with a model of those where ``training`` is true.
 
     Columns: doc_id, training, n_tokens, n_known (tokens that occur in the
@@ -169,7 +180,9 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes:
     add-one-smoothed log10 probability of the text's single words, from exact
     counts. score is the n-gram model's: how often a word follows its
     predecessors makes up ``share`` of its probability, what fewer predecessors
-    say makes up the rest.
+    say makes up the rest. All n-grams of the training texts count, to the
+    nearest power of two. ``filter_room`` bounds the bytes of their filter that a
+    worker keeps in memory between slices of text.
 
     Exact counts of the ``common_words`` most frequent words at most go to all
     workers; those of the other words come by a join. A null text is an empty
@@ -179,21 +192,22 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), text_of().alias("text"))
-    # Longer n-grams that occur once say little beyond their words and are most of all.
-    is_word = F.col("gram").bitwiseAND(1) == 0
-    counts = stored(count_ngrams(rows.filter("training"), order).filter(is_word | (F.col("n") > 1)), "ngram-counts")
-    words = counts.filter(is_word)
+    words, bits, n_parts = count_ngrams(rows.filter("training"), order)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     smoothed = total["tokens"] + total["distinct"] + 1
 
-    least, _ = smallest_level(words, common_words, False)
-    table = words.filter(F.col("n") >= 1 << least).toArrow()
+    least = common_from(words, common_words)
+    table = words.filter(F.col("n") >= least).toArrow()
     common, common_n = (table[c].to_numpy() for c in ("gram", "n"))
     by_hash = np.argsort(common)
-    shared = spark.sparkContext.broadcast((build_filter(counts, filter_bytes), common[by_hash], common_n[by_hash]))
+    shared = spark.sparkContext.broadcast((common[by_hash], common_n[by_hash]))
+    # one part at a time passes through the driver
+    parts = {r["part"]: spark.sparkContext.broadcast(r["bits"]) for r in bits.toLocalIterator()}
+    empty = spark.sparkContext.broadcast(bytes(BLOCK_BITS // 8))
+    model = LogFilter([parts.get(i, empty) for i in range(n_parts)], filter_room)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, known_n = shared.value
+        known, known_n = shared.value
         task, number = TaskContext.get().partitionId() << 40, 0
         for batch in text_slices(batches, 2, 2_000_000):
             grams = [text_ngrams(t.as_py(), order) for t in batch.column(2)]
@@ -209,14 +223,14 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes:
             number += ends.size
             columns = [
                 *batch.columns[:2], pa.array(numbers), pa.array(ends - starts), pa.array(np.add.reduceat(exact > 0, starts, dtype=np.int64)),
-                pa.array(np.add.reduceat(np.log10(exact + 1.0), starts)), pa.array(np.add.reduceat(log_probabilities(model, by_order, smoothed, share), starts)),
+                pa.array(np.add.reduceat(np.log10(exact + 1.0), starts)), pa.array(np.add.reduceat(log_probabilities(model, by_order, exact, smoothed, share), starts)),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens[rare])),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "training", "row", "n_tokens", "known", "logs", "score", "rare"])
 
     schema = "doc_id long, training boolean, row long, n_tokens long, known long, logs double, score double, rare array<long>"
     scored = stored(rows.mapInArrow(score, schema), "scores")
-    rest = scored.select("row", F.explode("rare").alias("gram")).join(words.filter(F.col("n") < 1 << least), "gram")
+    rest = scored.select("row", F.explode("rare").alias("gram")).join(words.filter(F.col("n") < least), "gram")
     rest = rest.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"), F.count("*").alias("rare_known"))
     return scored.join(rest, "row", "left").select(
         "doc_id", "training", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total["tokens"]).cast("long").alias("train_tokens"),
@@ -224,12 +238,13 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, filter_bytes:
     )
 
 
-def log_probabilities(model: LogFilter, grams: list[np.ndarray], smoothed: int, share: float) -> np.ndarray:
-    """log10 of each token's probability after its predecessors; ``grams`` as from ``text_ngrams``."""
+def log_probabilities(model: LogFilter, grams: list[np.ndarray], exact: np.ndarray, smoothed: int, share: float) -> np.ndarray:
+    """log10 of each token's probability after its predecessors; ``grams`` as from ``text_ngrams``, ``exact`` counts of common words or 0."""
     counts = []
     for g in grams:
         distinct, at = np.unique(g, return_inverse=True)
         counts.append(model.counts(distinct)[at])
+    counts[0] = np.where(exact > 0, exact, counts[0])
     chance = np.minimum((counts[0] + 1) / smoothed, 1.0)
     for shorter, longer in zip(counts, counts[1:], strict=False):
         # An n-gram's beginning is the shorter n-gram one token back; texts, the last one too, end where the next begins.
