@@ -1,10 +1,10 @@
 """Finding benchmark items inside training documents.
 
 A document window of an item's size is compared with the item in three steps.
-Windows are cut where the document has a word shingle of any item, which every
-window similar to an item has. A SimHash fingerprint of each window then finds
-the items within a Hamming radius: fingerprints are cut into one block more
-than the radius has bits, so two within it agree in at least one block, and
+Windows are cut where the document has a word shingle of an item, which every
+window similar to it has. SimHash fingerprints then tell which of these windows
+are within a Hamming radius of their item: fingerprints are cut into one block
+more than the radius has bits, so two within it agree in at least one block, and
 equal blocks are found by a join. Last, the shared shingles are counted exactly.
 Items too short for a shingle are looked up as a whole.
 Everything runs as column expressions and joins.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.pixels import bind
-from tessera.llm.tables import stored, text_key, text_of
+from tessera.llm.tables import stored, text_key, text_of, unused_name
 
 SHINGLE = 5
 #: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
@@ -60,7 +60,7 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: float = 0.8) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: float = 0.8, shortest: int = 1) -> DataFrame:
     """The documents that hold a benchmark item: doc_id, text_key, item_id, similarity, differing_bits, first_word.
 
     docs: ``doc_id``, ``text``; benchmark: ``item_id``, ``text``. One row for
@@ -70,22 +70,23 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     windows that similar differ in 10 of 64 bits on average; more than 20 happen
     about once in ten thousand. Case and punctuation don't matter. A null text
     holds nothing. Items of fewer than five words are found where all their words
-    stand in order, so a one-word item is in every document with that word.
+    stand in order, so a one-word item is in every document with that word;
+    items of fewer than ``shortest`` words are not looked for.
     Repeated items and documents give one row. Other columns aren't read.
     """
-    cut_items = benchmark.select("item_id", words(text_of()).alias("words")).distinct()
+    cut_items = benchmark.select("item_id", words(text_of()).alias("words")).filter(F.size("words") >= shortest).distinct()
     items = cut_items.filter(F.size("words") >= SHINGLE)
     items = stored(items.select("item_id", F.size("words").alias("size"), shingles(F.col("words")).alias("item")).withColumn("item_print", fingerprint(F.col("item"))), "benchmark-items")
-    anchors = stored(items.select("size", F.posexplode("item").alias("at", "hash")).distinct(), "benchmark-shingles")
+    anchors = stored(items.select(F.col("item_id").alias("item_at"), "size", F.posexplode("item").alias("at", "hash")), "benchmark-shingles")
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
 
     texts = docs.select(F.col("doc_id").alias("doc_id"), text_key().alias("text_key"), text_of().alias("text"))
     parts = texts.select("doc_id", "text_key", words(F.col("text")).alias("words"))
-    places = parts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode(shingles(F.col("words"))).alias("place", "hash"))
+    places = parts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode(bind(F.col("words"), shingles)).alias("place", "hash"))
     # A window begins where the item would; one that would leave the text is moved to its edge.
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("n_words") - F.col("size")))
-    starts = places.join(anchors, "hash").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("size", start.alias("start"))).alias("cuts"))
+    starts = places.join(anchors, "hash").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("size", start.alias("start"), "item_at")).alias("cuts"))
 
     # few documents have a window, so texts are fetched again for these rather than carried along
     key = ["doc_id", "text_key"]
@@ -94,15 +95,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least: f
     windows = cut.select(*key, "cut.*", bind(F.slice("words", F.col("cut.start") + 1, F.col("cut.size")), shingles).alias("window")).distinct()
     # the same passage in many documents is compared once
     passages = stored(windows.withColumn("passage", F.xxhash64("window")), "windows")
-    distinct = passages.groupBy("passage", "size").agg(F.first("window").alias("window")).withColumn("window_print", fingerprint(F.col("window")))
+    distinct = passages.groupBy("passage", "size").agg(F.first("window").alias("window"), F.collect_set("item_at").alias("items"))
+    # only with the items that gave the window its place
+    distinct = distinct.withColumn("window_print", fingerprint(F.col("window"))).withColumn("item_at", F.explode("items")).drop("items")
 
     left = distinct.withColumn("part", F.explode(blocks(F.col("window_print"), radius)))
     right = items.withColumn("part", F.explode(blocks(F.col("item_print"), radius))).withColumnRenamed("size", "item_size")
     bits = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))).alias("differing_bits")
-    near = left.join(right, (F.col("size") == F.col("item_size")) & (left["part"] == right["part"])).select("passage", "size", "item_id", "window", "item", bits)
+    near = left.join(right, (F.col("item_at") == F.col("item_id")) & (F.col("size") == F.col("item_size")) & (left["part"] == right["part"])).select("passage", "size", "item_id", "window", "item", bits)
     same = near.filter(F.col("differing_bits") <= radius).dropDuplicates(["passage", "size", "item_id"]).withColumn("similarity", similarity(F.col("window"), F.col("item")))
     best = F.max(F.struct("similarity", -F.col("differing_bits"), -F.col("start"))).alias("best")
-    hits = passages.select(*key, "size", "start", "passage").join(same.filter(F.col("similarity") >= least).drop("window", "item"), ["passage", "size"])
+    hits = passages.select(*key, "size", "start", "passage").distinct().join(same.filter(F.col("similarity") >= least).drop("window", "item"), ["passage", "size"])
     found = hits.groupBy(*key, "item_id").agg(best).select(
         *key, "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.col2")).alias("differing_bits"), (-F.col("best.col3")).alias("first_word")
     )
@@ -127,7 +130,13 @@ def find_short_items(parts: DataFrame, short: DataFrame, sizes: list[int]) -> Da
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all other rows and all columns stay."""
-    found = find_items(docs, benchmark).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (text_key() == F.col("key")), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 2) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of at least ``shortest`` words.
+
+    All other rows and all columns stay, whatever their names. Items of one
+    word ("yes", "42") are left out by default, as clean documents hold them
+    too. Without documents or items nothing is dropped.
+    """
+    a, b = unused_name(docs, "found_id"), unused_name(docs, "found_text")
+    found = find_items(docs, benchmark, shortest=shortest).select(F.col("doc_id").alias(a), F.col("text_key").alias(b)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(a)) & (text_key() == F.col(b)), "left_anti")

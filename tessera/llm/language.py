@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import unused_name
 from tessera.llm.tokens import text_slices
 
 #: Bits of a code point, so that three of them fit in 64 bits.
@@ -93,25 +94,25 @@ def place_table(profiles: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray
     return known, table
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1, higher is closer) to ``docs``, read from the whole text alone.
+def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the two columns ``names``, the language and its score (0 to 1, higher is closer) to ``docs``, read from the whole text alone.
 
     A null text, and one without letters, is ``und`` with score 0; so is every
     text if there are no profiles. Equal distances go to the language first in
     alphabetical order. All rows and columns stay; columns of ``docs`` that are
-    named as a result are replaced.
+    named as a result are replaced. An empty table gives no rows.
     """
-    rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    rest = [c for c in docs.columns if c.lower() not in {name.lower() for name in names}]
     types, places = dict(docs.dtypes), place_table(profiles)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, rest.index(text_col)):
             found = [identify(t.as_py(), profiles, places) for t in batch.column(rest.index(text_col))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], [*rest, "lang_pred", "score"]
+                [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], [*rest, *names]
             )
 
-    schema = ", ".join(f"`{c}` {types[c]}" for c in rest) + ", lang_pred string, score double"
+    schema = ", ".join(f"`{c}` {types[c]}" for c in rest) + f", `{names[0]}` string, `{names[1]}` double"
     return docs.select(*rest).mapInArrow(run, schema)
 
 
@@ -119,8 +120,10 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts in which no language can be identified; profiles come from its own ``lang`` labels.
 
     Without any label, all texts together make one profile, so only texts
-    without letters go.
+    without letters go. All columns stay as they were, whatever their names. An
+    empty table gives no rows.
     """
     profiles = learn_profiles(docs) or learn_profiles(docs.withColumn("lang", F.lit("any")))
-    found = identify_languages(docs, profiles)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    names = unused_name(docs, "found_lang"), unused_name(docs, "found_score")
+    found = identify_languages(docs, profiles, names=names)
+    return found.filter(F.col(names[0]) != UNKNOWN).select(*docs.columns)

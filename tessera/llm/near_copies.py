@@ -130,7 +130,9 @@ def close_fingerprints(distinct: DataFrame, max_bits: int, tile: int = 16384) ->
                 links = spanning_links(*close_pairs(a, b, max_bits))
                 yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in links], ["a", "b"])
 
-    return pairs.select("left_tile", "right_tile").mapInArrow(compare, "a long, b long").distinct()
+    # tiles with the same counts meet in one task, so their pairs are dealt evenly before they are compared
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "at", "right_at").select("left_tile", "right_tile").mapInArrow(compare, "a long, b long").distinct()
 
 
 TILE_SCHEMA = pa.schema([("ones_low", pa.int32()), ("ones_high", pa.int32()), ("tile_no", pa.int32()), ("tile", pa.binary())])

@@ -21,7 +21,7 @@ from tessera.llm.tables import text_of, unused_name
 
 ROUNDS = 8
 #: Patterns of personal data by kind. A match must also be valid: see ``pseudonym``.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
 #: Day and month in either order, then the year, between dots, slashes or hyphens.
@@ -177,7 +177,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """``docs`` with the personal data in every whole text replaced, and how many values were.
 
-    All rows stay. A null text stays null and has 0 replacements. Columns other
+    All rows stay; an empty table stays empty. A null text stays null and has 0
+    replacements. Columns other
     than the text stay as they are, except one already named ``count_col``,
     which is replaced.
     """
