@@ -4,8 +4,8 @@ The filter stores for each n-gram the rounded logarithm of its count, as that
 many entries: the n-gram with level 1, with level 2, and so on. A count is read
 back by probing one level after another until one is missing. The filter holds
 every n-gram of the training texts. It consists of parts, one for each range of
-hashes, whose number grows with the texts. All parts go to every worker, which
-keeps only some of them in memory at once.
+hashes, whose number grows with the texts. Each part is a file in the shared work
+folder. Workers read the parts from there and keep only some of them in memory at once.
 
 Words are told apart by 63-bit hashes. Two of a billion different words share
 one with odds of about one in twenty.
@@ -13,17 +13,20 @@ one with odds of about one in twenty.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tessera.llm.tables import stored, text_of
+from tessera.llm.tables import open_store, stored, text_of
 from tessera.llm.tokens import text_slices
+from tessera.session import work_path
 
 #: Odd multipliers that mix the bits of 64-bit numbers: the golden ratio's fraction and that of the square root of 3.
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBB67AE8584CAA73B)
@@ -61,11 +64,12 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame, order: int, text_per_part: int = 16 << 20, bits_per_entry: int = 12) -> tuple[DataFrame, DataFrame, int]:
-    """Count all n-grams of all texts of ``docs``: single words (gram, n), the parts of the filter (part, bits) and how many there are.
+    """Count all n-grams of all texts of ``docs``: single words (gram, n), the parts of the filter (part, path) and how many there are.
 
-    A part without n-grams has no row.
+    A part without n-grams has no row. Tasks that ran again may leave files that have none either.
     """
     texts = docs.select(text_of().alias("text"))
+    folder = work_path(docs.sparkSession, "ngram-filter")
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_per_part
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,26 +79,31 @@ def count_ngrams(docs: DataFrame, order: int, text_per_part: int = 16 << 20, bit
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "gram", "n"])
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, inner = open_store(folder)
+        store.create_dir(inner)
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             own, grams, n = (c.to_numpy() for c in batch.columns)
             words = np.flatnonzero((grams & 1) == 0)
-            yield pa.RecordBatch.from_arrays([pa.nulls(words.size, pa.int32()), pa.nulls(words.size, pa.binary()), pa.array(grams[words]), pa.array(n[words])], FILTER_COLUMNS)
+            yield pa.RecordBatch.from_arrays([pa.nulls(words.size, pa.int32()), pa.nulls(words.size, pa.string()), pa.array(grams[words]), pa.array(n[words])], FILTER_COLUMNS)
             levels = np.frexp(n.astype(np.float64))[1].astype(np.int8)
             for part in np.unique(own).tolist():
                 held.setdefault(part, []).append((grams[own == part].view(np.uint64), levels[own == part]))
         while held:
             part, found = held.popitem()
             bits = filter_bits(*map(np.concatenate, zip(*found, strict=True)), bits_per_entry)
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits.tobytes()]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], FILTER_COLUMNS)
+            name = uuid.uuid4().hex
+            with store.open_output_stream(f"{inner}/{name}") as file:
+                file.write(bits)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([f"{folder}/{name}"]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], FILTER_COLUMNS)
 
     # All n-grams of a part meet in one task, which counts them and sets the part's bits without another shuffle.
     counted = texts.mapInArrow(count, "part int, gram long, n long").repartition(parts, "part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
-    found = stored(counted.mapInArrow(fill, "part int, bits binary, gram long, n long"), "ngram-counts")
-    return found.filter("part IS NULL").select("gram", "n"), found.filter("part IS NOT NULL").select("part", "bits"), parts
+    found = stored(counted.mapInArrow(fill, "part int, path string, gram long, n long"), "ngram-counts")
+    return found.filter("part IS NULL").select("gram", "n"), found.filter("part IS NOT NULL").select("part", "path"), parts
 
 
-FILTER_COLUMNS = ["part", "bits", "gram", "n"]
+FILTER_COLUMNS = ["part", "path", "gram", "n"]
 
 
 def filter_bits(grams: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
@@ -110,14 +119,35 @@ def filter_bits(grams: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> n
     return bits
 
 
+class FilterPart:
+    """One part of the filter, whose bits are read from its file when they are needed; without a file it holds no n-grams."""
+
+    def __init__(self, path: str | None):
+        self.path = path
+
+    @property
+    def value(self) -> pa.Buffer | bytes:
+        if not hasattr(self, "_value"):
+            self._value = self.read() if self.path else bytes(BLOCK_BITS // 8)
+        return self._value
+
+    def read(self) -> pa.Buffer:
+        store, path = open_store(self.path)
+        if isinstance(store, fs.LocalFileSystem):
+            # workers on one machine share the pages of mapped files
+            store = fs.LocalFileSystem(use_mmap=True)
+        with store.open_input_file(path) as file:
+            return file.read_buffer()
+
+
 class LogFilter:
     """Rounded counts of n-grams: level q stands for ``2**(q-1)`` up to, but not including, twice as many occurrences.
 
-    parts: broadcast bits of each part. At most ``room`` bytes of them stay in
+    At most ``room`` bytes of them stay in
     memory from one call to the next.
     """
 
-    def __init__(self, parts: list[Broadcast], room: int):
+    def __init__(self, parts: list[FilterPart], room: int):
         self.parts, self.room = parts, room
 
     def levels(self, grams: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
@@ -136,7 +166,7 @@ class LogFilter:
                     found[alive] += 1
             held += bits.nbytes
             if held > self.room:
-                # the worker reads it again from its own disk when it is needed
+                # it is read again when it is needed
                 del part._value
         return found
 
@@ -192,7 +222,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, common_words:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), text_of().alias("text"))
-    words, bits, n_parts = count_ngrams(rows.filter("training"), order)
+    words, files, n_parts = count_ngrams(rows.filter("training"), order)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     smoothed = total["tokens"] + total["distinct"] + 1
 
@@ -201,10 +231,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, common_words:
     common, common_n = (table[c].to_numpy() for c in ("gram", "n"))
     by_hash = np.argsort(common)
     shared = spark.sparkContext.broadcast((common[by_hash], common_n[by_hash]))
-    # one part at a time passes through the driver
-    parts = {r["part"]: spark.sparkContext.broadcast(r["bits"]) for r in bits.toLocalIterator()}
-    empty = spark.sparkContext.broadcast(bytes(BLOCK_BITS // 8))
-    model = LogFilter([parts.get(i, empty) for i in range(n_parts)], filter_room)
+    paths = {r["part"]: r["path"] for r in files.collect()}
+    model = LogFilter([FilterPart(paths.get(i)) for i in range(n_parts)], filter_room)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_n = shared.value

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored
+from tessera.llm.tables import open_store, stored
 from tessera.llm.tokens import text_slices
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/records.jsonl"
@@ -76,14 +76,6 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, pack
     return stored(plan.mapInArrow(write, "path string, n_records long"), "packages")
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    store, inner = fs.FileSystem.from_uri(path)
-    return store, inner.rstrip("/")
-
-
 def record(row: dict, date: str) -> bytes:
     """A compressed WARC record. Revisits keep the HTTP head, and with it the payload's length."""
     payload, target = row["payload"], row["refers_to"]
