@@ -43,6 +43,8 @@ LOGISTIC_MAX_ITER = 10000
 
 #: Rows per partition for fitting: about 6 MB of 3072-value double vectors.
 FIT_ROWS_PER_PARTITION = 256
+#: Larger inputs get this many partitions, until each has 16 times as many rows.
+FIT_PARTITIONS = 8
 
 #: Columns of a score report.
 SCORE_SCHEMA = "model string, n bigint, accuracy double, macro_precision double, macro_recall double, f1 double"
@@ -80,14 +82,23 @@ def model_name(model: str | Estimator) -> str:
     return model if isinstance(model, str) else type(model).__name__
 
 
+def fit_partitions(n_rows: int, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> int:
+    """Over how many partitions to deal training rows.
+
+    Each partition of a tree fit shuffles statistics of every open node, whatever
+    rows it has, so many small partitions cost more than a few large ones.
+    """
+    return max(min(-(-n_rows // rows_per_partition), FIT_PARTITIONS), -(-n_rows // (16 * rows_per_partition)))
+
+
 def fit(frame: DataFrame, model: str | Estimator = "rf", rows_per_partition: int = FIT_ROWS_PER_PARTITION,
         **overrides) -> PipelineModel:
     """Fit a classifier on (features, label) rows; returns a model that predicts original labels.
 
     ``model`` is a family name or any classifier with MLlib's ``featuresCol``,
     ``labelCol`` and ``predictionCol`` parameters; the first two are set here.
-    The rows are dealt evenly over partitions of ``rows_per_partition``, so
-    a fit doesn't depend on the size of the cluster.
+    The rows are dealt evenly over partitions whose number depends on the rows
+    alone (see :func:`fit_partitions`), so a fit doesn't depend on the size of the cluster.
     """
     labelled = frame.select("features", "label").where(F.col("label").isNotNull())
     if not frame.is_cached:
@@ -102,7 +113,7 @@ def fit(frame: DataFrame, model: str | Estimator = "rf", rows_per_partition: int
             classifier = estimator(model, n_rows, **overrides)
         else:
             classifier = model.copy({model.featuresCol: "features", model.labelCol: _INDEX})
-        rows = labelled.repartition(-(-n_rows // rows_per_partition))
+        rows = labelled.repartition(fit_partitions(n_rows, rows_per_partition))
         fitted = classifier.fit(indexer.transform(rows))
     finally:
         if not frame.is_cached:

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -77,6 +78,16 @@ def test_logistic_fit_is_the_optimum(spark):
         md.fit(frame, "lr", maxIter=3)
 
 
+def test_large_fits_use_few_partitions(spark, monkeypatch):
+    seen, own_fit = [], NearestMean._fit
+    monkeypatch.setattr(NearestMean, "_fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or own_fit(self, rows))
+    frame = spark.range(5000).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), (F.col("id") % 2).cast("int").alias("label"))
+    for n in (200, 1000, 5000):
+        md.fit(frame.limit(n), NearestMean(indices=[0]))
+    assert seen == [1, 4, 8]
+    assert md.fit_partitions(100_000) == 25
+
+
 def test_own_classifier_is_saved(spark, tmp_path):
     frame = small(spark, [([0.0, 0.0, 9.0], 10), ([1.0, 0.0, 0.0], 10), ([5.0, 5.0, 0.0], 2), ([0.5, 1.0, 3.0], 2)])
     model, scores = md.train_and_score(frame, NearestMean(indices=[0, 1]))
