@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,6 +111,15 @@ def test_compose_flattens_and_empty_is_identity(spark):
     assert pixels_of(im.compose(img, [])) == [[float(v) for v in pixels_of(img)[0]]]
 
 
+def test_resize_weights_are_made_once_per_size(spark):
+    """Each pixel costs a weighted sum only: 200 large images made up for the test take seconds."""
+    images = spark.range(200).select(F.lit(256).alias("height"), F.lit(256).alias("width"), F.transform(
+        F.sequence(F.lit(0), F.lit(256 * 256 * 3 - 1)), lambda i: ((i + F.col("id")) % 256).cast("int")).alias("pixels"))
+    start = time.monotonic()
+    im.resize_bilinear(images, 64, 64).write.format("noop").mode("overwrite").save()
+    assert time.monotonic() - start < 20
+
+
 def test_resize_after_normalize_is_refused():
     import pytest
 
