@@ -120,6 +120,16 @@ def test_resize_weights_are_made_once_per_size(spark):
     assert time.monotonic() - start < 20
 
 
+def test_composed_resize_is_made_once_per_image(spark):
+    """Steps before and after the resize don't repeat it: 100 large images made up for the test take seconds."""
+    images = spark.range(100).select(F.col("id").alias("image_id"), F.lit(256).alias("height"), F.lit(256).alias("width"), F.transform(
+        F.sequence(F.lit(0), F.lit(256 * 256 * 3 - 1)), lambda i: (i % 256).cast("int")).alias("pixels"))
+    steps = [im.RandomFlip(horizontal=True, p=0.5, stage="flip"), im.Resize(64, 64), im.Normalize()]
+    start = time.monotonic()
+    im.compose(images, steps).write.format("noop").mode("overwrite").save()
+    assert time.monotonic() - start < 20
+
+
 def test_resize_after_normalize_is_refused():
     import pytest
 
