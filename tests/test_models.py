@@ -78,6 +78,19 @@ def test_logistic_fit_is_the_optimum(spark):
         md.fit(frame, "lr", maxIter=3)
 
 
+def test_logistic_fit_needs_few_passes(spark):
+    """Points made up for this test: correlated features in classes that few rows separate, as in images."""
+    rng = np.random.default_rng(3)
+    labels = rng.integers(0, 3, 600)
+    x = rng.normal(size=(600, 12)) @ rng.normal(size=(12, 40)) * 3 + labels[:, None] * rng.normal(size=40) + 2
+    frame = small(spark, [(list(map(float, row)), int(label)) for row, label in zip(x, labels)])
+    fitted = md.fit(frame, "lr", maxIter=60).stages[0]
+    w, b = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    odds = np.exp((scores := x @ w.T + b) - scores.max(axis=1, keepdims=True))
+    off = odds / odds.sum(axis=1, keepdims=True) - (labels[:, None] == np.arange(3))
+    assert np.abs(off.T @ x + w).max() < 1e-3 * np.abs(w).max()
+
+
 def test_large_fits_use_few_partitions(spark, monkeypatch):
     seen, own_fit = [], NearestMean._fit
     monkeypatch.setattr(NearestMean, "_fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or own_fit(self, rows))
