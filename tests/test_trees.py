@@ -36,6 +36,15 @@ def test_trees_learn_from_few_and_many_rows(spark, monkeypatch, few, tmp_path):
         assert again.exceptAll(md.predict(model, test)).isEmpty()
 
 
+def test_tree_is_that_of_mllib(spark, monkeypatch):
+    """With more different values than bins and many equally good splits."""
+    frame = blobs(spark)
+    train, test = frame.where("image_id < 120"), frame.where("image_id >= 120")
+    own = md.predict(md.fit(train, "dt"), test).collect()
+    monkeypatch.setattr(md, "_is_plain_tree", lambda classifier: False)
+    assert sorted(own) == sorted(md.predict(md.fit(train, "dt"), test).collect())
+
+
 def test_best_split_is_the_purest():
     """Every way to split is tried, for nodes of all sizes."""
     rng = np.random.default_rng(2)
@@ -43,10 +52,10 @@ def test_best_split_is_the_purest():
     for size in (2, 3, 7, 16, 31, 40, 200):
         node, x = np.repeat([4, 9], size), rng.integers(0, 32, (2 * size, 5))
         y, weight = rng.integers(0, 3, 2 * size), rng.integers(1, 4, 2 * size)
-        for at, purity, feature, cut, left, right in zip(*map(np.concatenate, zip(*trees._best_splits(node, x, y, weight, settings)))):
+        for at, gain, feature, cut, left, right in zip(*map(np.concatenate, zip(*trees._best_splits(node, x, y, weight, settings)))):
             own = node == at
             counts = lambda rows: np.bincount(y[rows], weight[rows], 3)
             pure = lambda c: (c ** 2).sum() / c.sum() if c.sum() else 0
             every = [pure(counts(own & (x[:, f] <= b))) + pure(counts(own & (x[:, f] > b))) for f in range(5) for b in range(32)]
-            assert purity == pytest.approx(max(every))
+            assert gain == pytest.approx((max(every) - pure(counts(own))) / weight[own].sum())
             assert (left == counts(own & (x[:, feature] <= cut))).all() and (right == counts(own & (x[:, feature] > cut))).all()
